@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows of a lookup table that is broadcast to every task.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it.
+
+    Lookup tables such as quotes grow with time, not with payments, yet their
+    size is still checked: above ``max_rows`` the join stays a shuffle join
+    and adaptive execution decides at run time.  The count reads only the
+    small table.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
