@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.functions.geo import distance_sql_body
 from cardwatch.functions.rules import country_hop as hop_flag
 from cardwatch.functions.rules import impossible_travel
 from cardwatch.operators import fx, marts, movement, staging
@@ -132,3 +133,38 @@ def fx_daily_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.rate_coverage(staged_payments(spark, tables_dir), staged_rates(spark, tables_dir))
+
+
+# Name of the SQL distance function that analysts call from plain SQL.
+DISTANCE_FUNCTION = "payment_distance_km"
+
+
+def register_sql_functions(spark: SparkSession, name: str = DISTANCE_FUNCTION) -> None:
+    """Register the payment distance as a SQL function of (lat1, lon1, lat2, lon2).
+
+    A SQL function, not a Python one: its body is inlined into each plan and
+    runs in generated code like any built-in expression.
+    """
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}"
+        "(lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE) RETURNS DOUBLE "
+        f"RETURN {distance_sql_body()}"
+    )
+
+
+def register_views(spark: SparkSession, tables_dir: str) -> None:
+    """Expose the staged tables and the previous-payment relation as views for SQL users."""
+    staged_payments(spark, tables_dir).createOrReplaceTempView("stg_card_transactions")
+    staged_users(spark, tables_dir).createOrReplaceTempView("stg_users")
+    staged_rates(spark, tables_dir).createOrReplaceTempView("stg_exchange_rate")
+    movement.with_previous(staged_payments(spark, tables_dir)).createOrReplaceTempView("int_trx_with_previous")
+
+
+def distance_sql_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance to the previous payment, computed in plain SQL with the registered function."""
+    register_views(spark, tables_dir)
+    register_sql_functions(spark)
+    return spark.sql(
+        f"SELECT trx_id, {DISTANCE_FUNCTION}(prev_lat, prev_lon, merchant_lat, merchant_lon) AS distance_km "
+        "FROM int_trx_with_previous WHERE prev_trx_at IS NOT NULL"
+    )
