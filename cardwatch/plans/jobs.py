@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -205,6 +206,7 @@ def apply_loads(
         done = {r["load_date"]: (r["store_path"], r["fact_path"]) for r in log.collect()}
     store_path = fact_path = None
     prev_date = None
+    dim = None
     for d in dates:
         if d in done:
             store_path, fact_path = done[d]
@@ -224,20 +226,32 @@ def apply_loads(
             new_holders = holders_so_far
             if prev_date is not None:
                 new_holders = holders_so_far.where(loaded > F.lit(prev_date))
-            dim = marts.user_dimension(staging.stage_users(holders_so_far))
+            has_new = new_holders.limit(1).count() > 0
+            # The dimension changes only when snapshots arrive; keep it cached until then.
+            if dim is None or has_new:
+                if dim is not None:
+                    dim.unpersist()
+                dim = marts.user_dimension(staging.stage_users(holders_so_far)).persist(
+                    StorageLevel.MEMORY_AND_DISK)
             fact = (
                 spark.read.parquet(fact_path) if fact_path
                 else spark.createDataFrame([], marts.fraud_alerts(
                     staging.stage_transactions(old_store), dim).schema)
             )
+            cached: list = []
             updated = incremental.upsert_alerts(
-                fact, old_store, new_store, load, new_holders.select("user_id"), dim
+                fact, old_store, new_store, load,
+                new_holders.select("user_id") if has_new else None, dim, cached,
             )
             new_fact_path = f"{root}/fact/load_date={d.isoformat()}"
             tables.write_table(updated, new_fact_path)
+            for frame in cached:
+                frame.unpersist()
         spark.createDataFrame([(d, new_store_path, new_fact_path)], APPLIED_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{root}/_applied")
         store_path, fact_path, prev_date = new_store_path, new_fact_path, d
+    if dim is not None:
+        dim.unpersist()
     return fact_path if raw_holders is not None else store_path
 
 
