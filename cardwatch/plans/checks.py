@@ -125,3 +125,99 @@ def mart_row_reconciliation(spark: SparkSession, tables_dir: str, as_of=None) ->
     # Rows whose time does not parse: the raw rows staging leaves out.
     dropped = raw_trx.agg(F.count_if(parse_utc("trx_at").isNull()).alias("rows"))
     return out.unionByName(dropped.select(F.lit("dropped_bad_time").alias("stage"), F.col("rows").cast("long")))
+
+
+# Reference SQL (DuckDB) for the checks above; tests compare each job with it.
+
+RAW_DUPLICATE_TRX_IDS_SQL = """
+SELECT trx_id, count(*) AS occurrences FROM card_payments
+WHERE trx_id IS NOT NULL GROUP BY trx_id HAVING count(*) > 1"""
+
+RAW_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL) AS BIGINT) AS null_count, "
+    f"count(*) AS total_rows, CASE WHEN count_if({c} IS NULL) = 0 THEN 'pass' ELSE 'fail' END AS status "
+    "FROM card_payments"
+    for c in REQUIRED_PAYMENT_COLUMNS
+)
+
+MART_DATA_TESTS_SQL = f"""
+WITH fact AS ({core.FRAUD_ALERTS_SQL})
+SELECT test_name, column_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (
+  SELECT 'unique' AS test_name, 'trx_id' AS column_name,
+         (SELECT count(*) FROM (SELECT trx_id FROM fact WHERE trx_id IS NOT NULL
+                                GROUP BY trx_id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'not_null', 'trx_id', (SELECT count_if(trx_id IS NULL) FROM fact)
+  UNION ALL SELECT 'not_null', 'user_id', (SELECT count_if(user_id IS NULL) FROM fact)
+  UNION ALL SELECT 'not_null', 'amount', (SELECT count_if(amount IS NULL) FROM fact)
+  UNION ALL SELECT 'not_null', 'is_impossible_travel', (SELECT count_if(is_impossible_travel IS NULL) FROM fact))"""
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+SELECT CAST(_loaded_at AS DATE) AS load_date, count(*) AS loaded_rows,
+       count_if(epoch(_loaded_at) - epoch(t) > 86400) AS late_rows,
+       max(epoch(_loaded_at) - epoch(t)) / 3600.0 AS max_delay_hours,
+       count_if(t > _loaded_at) AS future_rows
+FROM (SELECT _loaded_at, {core.PARSE_TRX_AT_SQL} AS t FROM card_payments)
+WHERE t IS NOT NULL GROUP BY 1"""
+
+ORPHAN_PAYMENTS_CHECK_SQL = f"""
+SELECT user_id, count(*) AS payments, min(t) AS first_at, max(t) AS last_at
+FROM (SELECT user_id, {core.PARSE_TRX_AT_SQL} AS t FROM card_payments) p
+WHERE user_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM card_holders h WHERE h.user_id = p.user_id)
+GROUP BY user_id"""
+
+HOLDER_SNAPSHOT_CHECK_SQL = f"""
+SELECT check_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (
+  SELECT 'conflicting_snapshot' AS check_name,
+         (SELECT count(*) FROM (SELECT user_id, _loaded_at FROM (SELECT DISTINCT * FROM card_holders)
+                                GROUP BY ALL HAVING count(*) >= 2)) AS failures
+  UNION ALL SELECT 'exact_repeat', (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM card_holders))
+                                    FROM card_holders)
+  UNION ALL SELECT 'null_base_country', (SELECT count_if(base_country IS NULL) FROM card_holders)
+  UNION ALL SELECT 'bad_created_at',
+            (SELECT count_if(({core.PARSE_TRX_AT_SQL.replace('trx_at', 'created_at')}) IS NULL) FROM card_holders))"""
+
+PAYMENT_AMOUNT_CORRECTIONS_SQL = """
+WITH r AS (SELECT trx_id, amount, _loaded_at FROM card_payments WHERE trx_id IS NOT NULL AND amount IS NOT NULL),
+per_load AS (SELECT trx_id, _loaded_at, max(amount) AS amount FROM r GROUP BY ALL)
+SELECT trx_id, (SELECT count(DISTINCT amount) FROM r WHERE r.trx_id = p.trx_id) AS distinct_amounts,
+       count(*) AS loads, min(_loaded_at) AS first_loaded_at, max(_loaded_at) AS last_loaded_at,
+       arg_min(amount, _loaded_at) AS first_amount, arg_max(amount, _loaded_at) AS last_amount
+FROM per_load p
+WHERE trx_id IN (SELECT trx_id FROM r GROUP BY trx_id HAVING count(DISTINCT amount) >= 2)
+GROUP BY trx_id"""
+
+DEDUPE_PAYMENTS_SQL = """
+SELECT * FROM card_payments WHERE trx_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY trx_id ORDER BY _loaded_at DESC) = 1"""
+
+CURRENT_CARD_HOLDERS_SQL = """
+SELECT * FROM card_holders
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY _loaded_at DESC) = 1"""
+
+CARD_HOLDER_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT user_id, _loaded_at, base_country, user_grade, is_active FROM card_holders),
+m AS (SELECT *, lag(struct_pack(base_country, user_grade, is_active))
+                  OVER (PARTITION BY user_id ORDER BY _loaded_at) AS p FROM s),
+v AS (SELECT user_id, base_country, user_grade, is_active, _loaded_at AS valid_from FROM m
+      WHERE p IS NULL OR p.base_country IS DISTINCT FROM base_country
+         OR p.user_grade IS DISTINCT FROM user_grade OR p.is_active IS DISTINCT FROM is_active)
+SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from) IS NULL AS is_current
+FROM v"""
+
+PAYMENT_VALIDATION_REPORT_SQL = f"""
+WITH p AS (SELECT *, {core.PARSE_TRX_AT_SQL} AS t,
+                  count(*) OVER (PARTITION BY trx_id) AS k FROM card_payments),
+c AS (SELECT count(*) AS total,
+  count_if(trx_id IS NULL) AS null_trx_id, count_if(user_id IS NULL) AS null_user_id,
+  count_if(t IS NULL) AS bad_trx_at, count_if(amount IS NULL) AS null_amount,
+  count_if(amount < 0) AS negative_amount,
+  count_if(currency IS NULL OR NOT regexp_full_match(currency, '[A-Z]{{3}}')) AS bad_currency,
+  count_if(merchant_country IS NULL OR NOT regexp_full_match(merchant_country, '[A-Z]{{2}}')) AS bad_country,
+  count_if(merchant_lat IS NULL OR merchant_lon IS NULL OR isnan(merchant_lat) OR isnan(merchant_lon)
+           OR abs(merchant_lat) > 90 OR abs(merchant_lon) > 180) AS bad_point,
+  count_if(trx_id IS NOT NULL AND k > 1) AS repeated_trx_id FROM p)
+SELECT rule, CAST(n AS BIGINT) AS rows_failed, n / total AS share
+FROM c UNPIVOT (n FOR rule IN (null_trx_id, null_user_id, bad_trx_at, null_amount, negative_amount,
+                               bad_currency, bad_country, bad_point, repeated_trx_id))"""

@@ -196,3 +196,85 @@ def payment_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_report_classifier(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = SCORE_CUTOFF) -> DataFrame:
     return scoring.train_and_score(payment_features(spark, tables_dir), cutoff)
+
+
+# Reference SQL (DuckDB) for the reports above; tests compare each job with it.
+
+ALERTS_DAILY_SUMMARY_SQL = f"""
+SELECT CAST(trx_at_utc AS DATE) AS trx_date, count(*) AS payments,
+       count_if(is_impossible_travel) AS impossible_travel, count_if(is_out_of_home_country) AS out_of_home,
+       count_if(is_fraud_suspected) AS suspected, count_if(is_fraud_suspected) / count(*) AS suspected_share
+FROM ({core.FRAUD_ALERTS_SQL}) GROUP BY 1"""
+
+ALERTS_BY_MERCHANT_COUNTRY_SQL = f"""
+SELECT merchant_country, count(*) AS payments, count_if(is_fraud_suspected) AS suspected,
+       count_if(is_fraud_suspected) / count(*) AS suspected_share, count(DISTINCT user_id) AS users
+FROM ({core.FRAUD_ALERTS_SQL}) GROUP BY 1"""
+
+ALERT_RATE_BY_USER_GRADE_SQL = f"""
+SELECT d.user_grade, count(*) AS payments, count_if(a.is_fraud_suspected) AS suspected,
+       count_if(a.is_fraud_suspected) / count(*) AS suspected_rate, count(DISTINCT a.user_id) AS users
+FROM ({core.FRAUD_ALERTS_SQL}) a LEFT JOIN ({core.USER_DIMENSION_SQL}) d ON a.user_id = d.user_id
+GROUP BY 1"""
+
+TOP_SUSPECTED_USERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY suspected DESC, user_id) AS INTEGER) AS user_rank, *
+FROM (SELECT user_id, count_if(is_fraud_suspected) AS suspected, count(*) AS payments,
+             max(trx_at_utc) FILTER (WHERE is_fraud_suspected) AS last_suspected_at
+      FROM ({core.FRAUD_ALERTS_SQL}) WHERE user_id IS NOT NULL GROUP BY 1 HAVING count_if(is_fraud_suspected) >= 1)
+ORDER BY suspected DESC, user_id LIMIT 100"""
+
+SHARED_CARDS_SQL = f"""
+SELECT card_number, count(DISTINCT user_id) AS users, count(*) AS payments, min(t) AS first_at,
+       max(t) AS last_at, count(DISTINCT merchant_country) AS countries
+FROM (SELECT *, {core.PARSE_TRX_AT_SQL} AS t FROM card_payments) WHERE card_number IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT user_id) >= 2"""
+
+NEW_DEVICE_SQL = f"""
+SELECT trx_id, user_id, trx_at_utc, user_agent,
+       coalesce(user_agent IS NOT NULL AND prev_trx_at IS NOT NULL
+                AND row_number() OVER (PARTITION BY user_id, user_agent ORDER BY {core.PAYMENT_ORDER_SQL}) = 1,
+                false) AS is_new_device
+FROM ({core.PREVIOUS_ROWS_SQL.replace('amount, currency, user_agent', 'amount, currency, user_agent, card_number, ip_address')})"""
+
+PAYMENT_VELOCITY_1H_SQL = f"""
+SELECT trx_id, user_id, trx_at_utc,
+       count(*) OVER w AS payments_1h, sum(amount) OVER w AS amount_1h
+FROM ({core.STAGE_TRANSACTIONS_SQL})
+WINDOW w AS (PARTITION BY user_id ORDER BY epoch(trx_at_utc) RANGE BETWEEN 3600 PRECEDING AND CURRENT ROW)"""
+
+PAYMENT_SESSIONS_SQL = f"""
+WITH p AS (SELECT *, lag(trx_at_utc) OVER (PARTITION BY user_id ORDER BY {core.PAYMENT_ORDER_SQL}) AS prev_at
+           FROM ({core.STAGE_TRANSACTIONS_SQL}) WHERE user_id IS NOT NULL),
+s AS (SELECT *, max(CASE WHEN prev_at IS NULL OR epoch(trx_at_utc) - epoch(prev_at) > 1800 THEN trx_at_utc END)
+                  OVER (PARTITION BY user_id ORDER BY {core.PAYMENT_ORDER_SQL}
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_start FROM p)
+SELECT user_id, session_start, max(trx_at_utc) AS session_end, count(*) AS payments,
+       count(DISTINCT merchant_country) AS countries, count(DISTINCT user_agent) AS devices
+FROM s GROUP BY 1, 2"""
+
+COUNTRY_TRANSITIONS_SQL = f"""
+SELECT prev_country, merchant_country, count(*) AS transitions, count(DISTINCT user_id) AS users,
+       CAST(median(time_diff_minutes) AS DOUBLE) AS median_minutes
+FROM ({core.PAYMENT_MOVEMENT_SQL})
+WHERE prev_country IS NOT NULL AND merchant_country IS NOT NULL AND prev_country <> merchant_country
+GROUP BY 1, 2"""
+
+TRAVEL_ALERT_PAIRS_SQL = f"""
+SELECT trx_id, prev_trx_id, user_id, prev_trx_at, trx_at_utc, prev_country, merchant_country,
+       distance_km, speed_kmh
+FROM ({core.PAYMENT_MOVEMENT_SQL}) WHERE speed_kmh > 1000 AND NOT isnan(speed_kmh)"""
+
+FRAUD_REPORT_LABELS_SQL = """
+WITH r AS (SELECT DISTINCT report_id, lower(trim(trx_id)) AS trx_id, reported_at, channel, fraud_type, note
+           FROM fraud_reports)
+SELECT trx_id, min(reported_at) AS first_reported_at, count(DISTINCT report_id) AS reports,
+       count(DISTINCT channel) AS channels,
+       arg_min(fraud_type, struct_pack(reported_at, report_id)) FILTER (WHERE fraud_type IS NOT NULL) AS fraud_type,
+       trx_id IN (SELECT trx_id FROM card_payments WHERE trx_id IS NOT NULL) AS known_payment
+FROM r GROUP BY trx_id"""
+
+APPROX_EXACT_DEVICES_SQL = """
+SELECT user_id, count(*) AS payments, CAST(count(DISTINCT user_agent) AS DOUBLE) AS est_devices,
+       CAST(count(DISTINCT ip_address) AS DOUBLE) AS est_ips
+FROM card_payments WHERE user_id IS NOT NULL GROUP BY 1"""

@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from cardwatch.functions.times import parse_utc
 from cardwatch.operators import incremental, marts, planting, publishing, quality, staging
-from cardwatch.plans import core
+from cardwatch.plans import checks, core
 from cardwatch.plans.checks import FACT_NOT_NULL
 from cardwatch.session import path_exists, scratch_path, use_utc
 from cardwatch.sources import tables
@@ -278,3 +278,11 @@ def plant_travel_cases(spark: SparkSession, tables_dir: str, n: int = 5, seed: i
     """The payment table with ``n`` planted impossible-travel cases and an ``is_planted`` label."""
     return planting.plant_travel_cases(_raw(spark, tables_dir, "card_payments"), n, seed, minutes)
 
+
+
+# Reference SQL (DuckDB): after the last load, the fact equals the alert fact
+# over the merged payment store, one record per payment id.
+INCREMENTAL_ALERTS_UPSERT_SQL = (
+    core.FRAUD_ALERTS_SQL.replace("FROM card_payments)", f"FROM ({checks.DEDUPE_PAYMENTS_SQL}))")
+    .replace("ORDER BY trx_at_utc DESC, trx_id NULLS FIRST", "")
+)
