@@ -5,8 +5,9 @@ with NULL user_id form one group.  The remaining columns only break ties
 between rows that share time and id, so results do not depend on input order.
 
 Skew: one account can hold a large share of all payments.  A plain
-``Window.partitionBy(user_id)`` would put all of its rows on one task.  Users
-with at least ``split_rows`` rows are therefore split into time buckets of
+``Window.partitionBy(user_id)`` would put all of its rows on one task.  A
+first pass over the user column finds users with at least ``split_rows`` rows;
+when there are none, the plain window runs.  Otherwise hot users are split into time buckets of
 ``split_seconds``; every bucket gets one extra carry row -- the user's last
 payment before the bucket -- so the first real row of a bucket still sees its
 true predecessor.  Carry rows come from a per-(user, bucket) aggregate and are
@@ -69,11 +70,23 @@ def hot_keys(df: DataFrame, key: str, split_rows: int) -> DataFrame:
     )
 
 
+def find_hot_keys(df: DataFrame, key: str, split_rows: int) -> DataFrame | None:
+    """The hot keys of ``df``, or None when no key reaches ``split_rows`` rows.
+
+    The check reads only the key column; when nothing is hot, the caller
+    keeps the plain one-shuffle window and skips the split altogether.
+    """
+    hot = hot_keys(df, key, split_rows)
+    return hot if hot.limit(1).count() > 0 else None
+
+
 def with_buckets(
-    df: DataFrame, key: str, time_col: str, split_rows: int, split_seconds: int
+    df: DataFrame, key: str, time_col: str, split_rows: int, split_seconds: int,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``_bucket``: a time bucket for rows of hot keys, NULL for all others."""
-    hot = hot_keys(df, key, split_rows)
+    if hot is None:
+        hot = hot_keys(df, key, split_rows)
     joined = df.join(F.broadcast(hot).withColumnRenamed(key, "_hot_key"),
                      df[key].eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
     bucket = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(split_seconds)).cast("long")
@@ -109,8 +122,15 @@ def with_previous(
     they are.  An exact repeat follows its twin, so its previous values are its own.
     """
     order = order_columns(staged)
+    hot = find_hot_keys(staged, key, split_rows)
+    if hot is None:
+        w = Window.partitionBy(key).orderBy(*order_exprs(staged))
+        prev = F.lag(F.struct(*[F.col(c).alias(p) for c, p in PREVIOUS.items()])).over(w)
+        return staged.withColumn("_prev", prev).select(
+            *staged.columns, *[F.col(f"_prev.{p}").alias(p) for p in PREVIOUS.values()]
+        )
     carried = list(dict.fromkeys(order + list(PREVIOUS)))
-    bucketed = with_buckets(staged, key, "trx_at_utc", split_rows, split_seconds)
+    bucketed = with_buckets(staged, key, "trx_at_utc", split_rows, split_seconds, hot)
     rows = bucketed.withColumn("_carry_row", F.lit(False)).unionByName(
         _carry_rows(bucketed, key, carried), allowMissingColumns=True
     )

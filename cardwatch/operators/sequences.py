@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators.movement import (
     SPLIT_ROWS,
     SPLIT_SECONDS,
+    find_hot_keys,
     order_columns,
     with_buckets,
     with_previous,
@@ -54,8 +55,17 @@ def velocity(staged: DataFrame, seconds: int = 3600, split_rows: int = SPLIT_ROW
     least ``seconds`` wide; each of its rows is copied into the next bucket as
     context, so every window frame is complete inside one bucket.
     """
+    hot = find_hot_keys(staged, "user_id", split_rows)
+    if hot is None:
+        w = Window.partitionBy("user_id").orderBy("_ts").rangeBetween(-seconds, 0)
+        return (
+            staged.withColumn("_ts", F.unix_seconds("trx_at_utc"))
+            .withColumn("payments_1h", F.count(F.lit(1)).over(w))
+            .withColumn("amount_1h", F.sum("amount").over(w))
+            .drop("_ts")
+        )
     width = max(SPLIT_SECONDS, seconds)
-    b = with_buckets(staged, "user_id", "trx_at_utc", split_rows, width).withColumn(
+    b = with_buckets(staged, "user_id", "trx_at_utc", split_rows, width, hot).withColumn(
         "_ts", F.unix_seconds("trx_at_utc")
     )
     context = b.where(F.col("_bucket").isNotNull()).withColumn("_bucket", F.col("_bucket") + 1)
@@ -81,8 +91,15 @@ def sessions(staged: DataFrame, gap_seconds: int = 1800, split_rows: int = SPLIT
     starts = prev.withColumn(
         "_start", F.when(F.col("prev_trx_at").isNull() | (gap > gap_seconds), F.col("trx_at_utc"))
     )
-    b = with_buckets(starts, "user_id", "trx_at_utc", split_rows, SPLIT_SECONDS)
     order = [F.col(c).asc_nulls_first() for c in order_columns(staged)]
+    hot = find_hot_keys(starts, "user_id", split_rows)
+    if hot is None:
+        running = F.last("_start", ignorenulls=True).over(
+            Window.partitionBy("user_id").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        )
+        return _summarize_sessions(starts.withColumn("session_start", running))
+    b = with_buckets(starts, "user_id", "trx_at_utc", split_rows, SPLIT_SECONDS, hot)
     running = F.last("_start", ignorenulls=True).over(
         Window.partitionBy("user_id", "_bucket").orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -104,6 +121,10 @@ def sessions(staged: DataFrame, gap_seconds: int = 1800, split_rows: int = SPLIT
         .join(carry, ["user_id", "_bucket"], "left")
         .withColumn("session_start", F.coalesce("_run", "_carry"))
     )
+    return _summarize_sessions(labelled)
+
+
+def _summarize_sessions(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy("user_id", "session_start").agg(
         F.max("trx_at_utc").alias("session_end"),
         F.count(F.lit(1)).alias("payments"),
