@@ -11,23 +11,29 @@ def latest_per_id(raw_trx: DataFrame) -> DataFrame:
 
     An aggregate with ``max_by``, so the result does not depend on the order
     or grouping in which loads are merged.  Rows tied on id and load time are
-    exact copies.
+    normally exact copies; if they differ, the greatest row by its columns in
+    table order (NULL lowest) wins, so the choice is still repeatable.
     """
     cols = [c for c in raw_trx.columns if c != "trx_id"]
     return (
         raw_trx.where(F.col("trx_id").isNotNull())
         .groupBy("trx_id")
-        .agg(F.max_by(F.struct(*cols), F.col("_loaded_at")).alias("_r"))
+        .agg(F.max_by(F.struct(*cols), _load_order(cols)).alias("_r"))
         .select("trx_id", "_r.*")
     )
 
 
+def _load_order(cols: list[str]):
+    """Load time first, then the other columns in table order as tie breakers."""
+    return F.struct(F.col("_loaded_at"), *[F.col(c) for c in cols if c != "_loaded_at"])
+
+
 def first_per_id(raw_trx: DataFrame) -> DataFrame:
     """One row per non-NULL trx_id: the row of its first load; later corrections ignored."""
     cols = [c for c in raw_trx.columns if c != "trx_id"]
     return (
         raw_trx.where(F.col("trx_id").isNotNull())
         .groupBy("trx_id")
-        .agg(F.min_by(F.struct(*cols), F.col("_loaded_at")).alias("_r"))
+        .agg(F.min_by(F.struct(*cols), _load_order(cols)).alias("_r"))
         .select("trx_id", "_r.*")
     )

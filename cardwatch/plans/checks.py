@@ -189,7 +189,12 @@ GROUP BY trx_id"""
 
 DEDUPE_PAYMENTS_SQL = """
 SELECT * FROM card_payments WHERE trx_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY trx_id ORDER BY _loaded_at DESC) = 1"""
+QUALIFY row_number() OVER (
+  PARTITION BY trx_id
+  ORDER BY _loaded_at DESC, user_id DESC NULLS LAST, card_number DESC NULLS LAST,
+           card_expire_dt DESC NULLS LAST, trx_at DESC NULLS LAST, amount DESC NULLS LAST,
+           currency DESC NULLS LAST, merchant_country DESC NULLS LAST, merchant_lat DESC NULLS LAST,
+           merchant_lon DESC NULLS LAST, ip_address DESC NULLS LAST, user_agent DESC NULLS LAST) = 1"""
 
 CURRENT_CARD_HOLDERS_SQL = """
 SELECT * FROM card_holders

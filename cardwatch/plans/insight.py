@@ -232,10 +232,10 @@ GROUP BY 1 HAVING count(DISTINCT user_id) >= 2"""
 
 NEW_DEVICE_SQL = f"""
 SELECT trx_id, user_id, trx_at_utc, user_agent,
-       coalesce(user_agent IS NOT NULL AND prev_trx_at IS NOT NULL
-                AND row_number() OVER (PARTITION BY user_id, user_agent ORDER BY {core.PAYMENT_ORDER_SQL}) = 1,
-                false) AS is_new_device
-FROM ({core.PREVIOUS_ROWS_SQL.replace('amount, currency, user_agent', 'amount, currency, user_agent, card_number, ip_address')})"""
+       coalesce(user_agent IS NOT NULL AND pos > 1
+                AND pos = min(pos) OVER (PARTITION BY user_id, user_agent), false) AS is_new_device
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY {core.PAYMENT_ORDER_SQL}) AS pos
+      FROM ({core.STAGE_TRANSACTIONS_SQL}))"""
 
 PAYMENT_VELOCITY_1H_SQL = f"""
 SELECT trx_id, user_id, trx_at_utc,

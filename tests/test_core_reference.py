@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cardwatch.plans import core
@@ -25,7 +27,9 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, name, job, sql):
-    rows = assert_same_rows(job(spark, sf_mid), duckdb_over(sf_mid), sql)
+def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    tables_dir = os.path.join(data_root, folder)
+    rows = assert_same_rows(job(spark, tables_dir), duckdb_over(tables_dir), sql)
     assert rows > 0
