@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 from cardwatch.sources.schemas import RAW
 
 # CSV options that keep long user agents with commas, quotes and line breaks
-# intact and keep NULL apart from empty text.
+# intact.  NULL is written as \N and empty text as "", so the two stay apart
+# when read back (a text value of exactly \N reads back as NULL).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": None,
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -62,18 +64,16 @@ def write_log_csv(raw: DataFrame, path: str) -> None:
     ordered ranges and the written files read back oldest first.
     """
     writer = chronological(raw).write.mode("overwrite")
-    for key, value in CSV_OPTIONS.items():
-        if value is not None:
-            writer = writer.option(key, value)
+    for key, value in CSV_WRITE_OPTIONS.items():
+        writer = writer.option(key, value)
     writer.csv(path)
 
 
 def read_log_csv(spark: SparkSession, path: str, name: str = "card_payments") -> DataFrame:
     """Read a CSV log written by :func:`write_log_csv` with the declared raw schema."""
     reader = spark.read.schema(RAW[name])
-    for key, value in CSV_OPTIONS.items():
-        if value is not None:
-            reader = reader.option(key, value)
+    for key, value in CSV_READ_OPTIONS.items():
+        reader = reader.option(key, value)
     return reader.csv(path)
 
 
