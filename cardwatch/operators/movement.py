@@ -93,9 +93,9 @@ def with_buckets(
     return joined.withColumn("_bucket", F.when(F.col("_hot"), bucket)).drop("_hot")
 
 
-def _carry_rows(bucketed: DataFrame, key: str, cols: list[str]) -> DataFrame:
+def _carry_rows(bucketed: DataFrame, key: str, cols: list[str], order: list[str]) -> DataFrame:
     """For every bucket of a split key, the key's last row in earlier buckets."""
-    ordering = F.struct(*[F.col(c) for c in order_columns(bucketed)])
+    ordering = F.struct(*[F.col(c) for c in order])
     last = (
         bucketed.where(F.col("_bucket").isNotNull())
         .groupBy(key, "_bucket")
@@ -115,16 +115,20 @@ def with_previous(
     key: str = "user_id",
     split_rows: int = SPLIT_ROWS,
     split_seconds: int = SPLIT_SECONDS,
+    tie_break: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add the previous payment's time, country, point and id.
 
     All NULL on a user's first payment.  NULLs in the previous row are taken as
     they are.  An exact repeat follows its twin, so its previous values are its own.
+    ``tie_break`` names extra columns that order rows equal in every other
+    column, such as the arrival of a redelivered copy.
     """
-    order = order_columns(staged)
+    order = order_columns(staged) + list(tie_break)
+    order_by = [F.col(c).asc_nulls_first() for c in order]
     hot = find_hot_keys(staged, key, split_rows)
     if hot is None:
-        w = Window.partitionBy(key).orderBy(*order_exprs(staged))
+        w = Window.partitionBy(key).orderBy(*order_by)
         prev = F.lag(F.struct(*[F.col(c).alias(p) for c, p in PREVIOUS.items()])).over(w)
         return staged.withColumn("_prev", prev).select(
             *staged.columns, *[F.col(f"_prev.{p}").alias(p) for p in PREVIOUS.values()]
@@ -132,9 +136,9 @@ def with_previous(
     carried = list(dict.fromkeys(order + list(PREVIOUS)))
     bucketed = with_buckets(staged, key, "trx_at_utc", split_rows, split_seconds, hot)
     rows = bucketed.withColumn("_carry_row", F.lit(False)).unionByName(
-        _carry_rows(bucketed, key, carried), allowMissingColumns=True
+        _carry_rows(bucketed, key, carried, order), allowMissingColumns=True
     )
-    w = Window.partitionBy(key, "_bucket").orderBy(*order_exprs(staged))
+    w = Window.partitionBy(key, "_bucket").orderBy(*order_by)
     prev = F.lag(F.struct(*[F.col(c).alias(p) for c, p in PREVIOUS.items()])).over(w)
     return (
         rows.withColumn("_prev", prev)

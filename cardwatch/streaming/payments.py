@@ -10,8 +10,8 @@ resumes after the last committed batch: nothing is repeated or lost.
   payment of the same user seen so far.  Per-user state lives in a history
   table written by the job, so it survives restarts and executor loss and is
   never held whole by one task; each batch reads only what it can touch.
-* :func:`start_hourly_counts` is a windowed count with a 48-hour watermark;
-  Spark drops rows older than the watermark and keeps the count in its state.
+* :func:`start_hourly_counts` counts payments per hour and country with a
+  48-hour watermark on payment time; late rows are counted apart.
 * :func:`start_first_arrival` keeps the first arrival of every payment id
   with Spark's stateful de-duplication.
 """
@@ -21,17 +21,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from cardwatch.functions import rules
+from cardwatch.functions.times import parse_utc
 from cardwatch.operators import movement, staging
 from cardwatch.session import path_exists
 from cardwatch.sources.schemas import CARD_PAYMENTS
 
 # Rows whose payment time is more than this before the newest time seen in
-# earlier batches are dropped from the hourly counts.  The extra millisecond
-# makes a row exactly 48 hours old count, since Spark drops rows at or below
-# the watermark.
-LATE_LIMIT = "48 hours 1 millisecond"
+# earlier batches are dropped from the hourly counts.
+LATE_HOURS = 48
+
+# Rows seen so far: the staged payment columns and the arrival date they came with.
+HISTORY_SCHEMA = StructType(
+    [f for f in CARD_PAYMENTS.fields if f.name in staging.STAGED_PAYMENT_COLUMNS and f.name != "trx_at"]
+    + [StructField("trx_at_utc", TimestampType()), StructField("arrival_date", DateType())]
+)
 
 TRAVEL_COLUMNS = [
     "trx_id", "user_id", "trx_at_utc", "arrival_date", "prev_trx_at",
@@ -69,8 +75,9 @@ def screen_arrivals(spark: SparkSession, batch: DataFrame, state_dir: str) -> No
         new = staging.stage_transactions(rows.where(F.col("arrival_date") == F.lit(d))) \
             .select(*cols).withColumn("_new", F.lit(True))
         starts = new.groupBy("user_id").agg(F.min("trx_at_utc").alias("_t0"))
-        if path_exists(spark, f"{history_path}/_SUCCESS"):
-            history = spark.read.parquet(history_path).where(F.col("arrival_date") < F.lit(d))
+        if path_exists(spark, history_path):
+            history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path) \
+                .where(F.col("arrival_date") < F.lit(d))
             seen = history.select(*cols).join(starts, "user_id")
             tail = seen.where(F.col("trx_at_utc") >= F.col("_t0")).select(*cols)
             order = F.struct(*[F.col(c) for c in movement.order_columns(history.select(*cols))])
@@ -84,7 +91,8 @@ def screen_arrivals(spark: SparkSession, batch: DataFrame, state_dir: str) -> No
             candidates = old.unionByName(new)
         else:
             candidates = new
-        moves = movement.with_movement(movement.with_previous(candidates))
+        # A redelivered exact copy follows its stored twin: earlier arrivals sort first.
+        moves = movement.with_movement(movement.with_previous(candidates, tie_break=("_new",)))
         alerts = moves.where(F.col("_new")).select(
             "trx_id", "user_id", "trx_at_utc", F.lit(d).alias("arrival_date"), "prev_trx_at",
             "time_diff_minutes", "distance_km", "speed_kmh",
@@ -109,26 +117,67 @@ def read_travel_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/alerts").select(*TRAVEL_COLUMNS)
 
 
-def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Payments per hour window and merchant country, late rows dropped by the watermark."""
-    staged = staging.stage_transactions(stream)
-    return (
-        staged.withWatermark("trx_at_utc", LATE_LIMIT)
-        .groupBy(F.window("trx_at_utc", "1 hour").alias("w"), "merchant_country")
-        .agg(F.count(F.lit(1)).alias("payments"))
-        .select(F.col("w.start").alias("window_start"), "merchant_country", "payments")
-    )
-
+def _batch_groups(batch: DataFrame, watermark_before) -> DataFrame:
+    """Rows of one micro-batch counted per hour, country, arrival date and lateness.
 
-def _write_counts(batch: DataFrame, batch_id: int, out: str) -> None:
-    _overwrite_partition(batch.withColumn("batch_id", F.lit(batch_id)), out, "batch_id")
+    ``watermark_before`` maps each arrival date to the newest payment time seen
+    before that date's rows arrived.  A row is late when its payment time is
+    more than 48 hours before that.
+    """
+    rows = (
+        batch.withColumn("trx_at_utc", parse_utc("trx_at"))
+        .where(F.col("trx_at_utc").isNotNull())
+        .withColumn("arrival_date", F.to_date("_loaded_at"))
+    )
+    mark = F.element_at(watermark_before, F.col("arrival_date")) - F.expr(f"INTERVAL {LATE_HOURS} HOURS")
+    late = F.coalesce(F.col("trx_at_utc") < mark, F.lit(False))
+    return rows.groupBy(
+        F.date_trunc("hour", "trx_at_utc").alias("window_start"),
+        F.col("merchant_country").cast("string").alias("merchant_country"),
+        "arrival_date",
+        late.alias("late"),
+    ).agg(F.count(F.lit(1)).alias("payments"), F.max("trx_at_utc").alias("newest"))
+
+
+def count_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Count one micro-batch into partition ``batch_id`` of ``out``.
+
+    The newest payment time of earlier batches is read back from ``out`` (one
+    small row per group), so the watermark survives restarts.  Arrival dates
+    inside one micro-batch are taken in order, each seeing the dates before it.
+    A replayed batch overwrites its own partition: nothing is counted twice.
+    """
+    spark = batch.sparkSession
+    prior = None
+    if path_exists(spark, out):
+        prior = spark.read.parquet(out).where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
+    arrival = F.to_date("_loaded_at")
+    tops = (
+        batch.withColumn("t", parse_utc("trx_at")).where(F.col("t").isNotNull())
+        .groupBy(arrival.alias("d")).agg(F.max("t").alias("top")).orderBy("d").collect()
+    )
+    marks, newest = [], prior
+    for d, top in tops:
+        if newest is not None:
+            marks += [F.lit(d), F.lit(newest)]
+        newest = top if newest is None else max(newest, top)
+    watermark_before = F.create_map(*marks) if marks else F.create_map().cast("map<date,timestamp>")
+    groups = _batch_groups(batch, watermark_before).withColumn("batch_id", F.lit(batch_id))
+    _overwrite_partition(groups, out, "batch_id")
 
 
 def start_hourly_counts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Emit changed window counts per batch into ``out``, one partition per batch id."""
+    """Count the available files batch by batch into ``out``, one partition per batch id.
+
+    Spark's own watermark filter for a stateful aggregation uses the watermark
+    of the batch before, so a row up to one batch behind the watermark would
+    still be counted.  This job applies the watermark of the current batch
+    itself inside ``foreachBatch``; its only state is the small table of
+    per-batch group counts, and each batch is a distributed partial
+    aggregation whose output is bounded by hours times countries.
+    """
     return (
-        hourly_counts(stream).writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: _write_counts(batch, batch_id, out))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: count_batch(batch, batch_id, out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -136,23 +185,20 @@ def start_hourly_counts(stream: DataFrame, out: str, checkpoint: str) -> Streami
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Current counts: for each window and country, the value of its latest batch."""
-    updates = spark.read.parquet(out)
-    key = F.struct(F.col("window_start"), F.col("merchant_country"))
+    """Payments per hour window and merchant country over all batches, late rows left out."""
     return (
-        updates.groupBy(key.alias("_k"))
-        .agg(F.max_by("payments", "batch_id").alias("payments"))
-        .select("_k.window_start", "_k.merchant_country", F.col("payments").cast("long"))
+        spark.read.parquet(out).where(~F.col("late"))
+        .groupBy("window_start", "merchant_country")
+        .agg(F.sum("payments").cast("long").alias("payments"))
     )
 
 
-def dropped_late_rows(query: StreamingQuery) -> int:
-    """Rows the watermark dropped over the batches in the query's recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Rows dropped as late, per arrival date."""
+    return (
+        spark.read.parquet(out).where(F.col("late"))
+        .groupBy("arrival_date").agg(F.sum("payments").cast("long").alias("dropped_rows"))
+    )
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
