@@ -61,13 +61,17 @@ _BYTE_VALUES = multipliers(256, 1)
 _PLACES = multipliers(64, 2)
 
 
-def word_hashes(docs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    docs: list[bytes], between: np.ndarray = WHITE, first: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of all ``docs``, and where each document's words start.
 
+    ``between`` marks the bytes that separate words; a space must be one of them.
+    With ``first``, only that many bytes at the beginning of a word count.
     The second array has one more entry than ``docs``; its last is the number of words.
     """
     data = np.frombuffer(b" " + b" ".join(docs) + b" ", dtype=np.uint8)
-    white = WHITE[data]
+    white = between[data]
     starts = np.flatnonzero(white[:-1] & ~white[1:]) + 1
     ends = np.flatnonzero(~white[:-1] & white[1:]) + 1
     lengths = ends - starts
@@ -80,8 +84,11 @@ def word_hashes(docs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(letters)) - np.repeat(firsts, lengths)
     longest = int(lengths.max())
     places = _PLACES if longest <= len(_PLACES) else multipliers(longest, 2)
-    sums = np.add.reduceat(_BYTE_VALUES[data[letters]] * places[place], firsts)
-    return mix(sums + lengths.astype(np.uint64)), bounds
+    values = _BYTE_VALUES[data[letters]] * places[place]
+    if first is not None:
+        values[place >= first] = 0
+        lengths = np.minimum(lengths, first)
+    return mix(np.add.reduceat(values, firsts) + lengths.astype(np.uint64)), bounds
 
 
 def sequence_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
@@ -93,3 +100,30 @@ def sequence_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
     for offset, factor in enumerate(multipliers(length, seed)):
         total += words[offset : offset + count] * factor
     return mix(total)
+
+
+def gram_frequencies(docs: list[bytes], bounds: np.ndarray | None, dims: int) -> np.ndarray:
+    """A row of ``dims`` hashed frequencies of one to three bytes for each text.
+
+    With ``bounds`` (increasing byte positions in the joined texts, each text
+    followed by a space) a row stands for each stretch between two of them.  A row
+    is the square root of shares, so that its length is 1, or 0 without any text.
+    """
+    data = np.frombuffer(b" ".join(docs) + b"  ", dtype=np.uint8)
+    if bounds is None:
+        bounds = np.cumsum([0] + [len(d) + 1 for d in docs])
+    rows = len(bounds) - 1
+    if rows <= 0:
+        return np.zeros((0, dims), dtype=np.float32)
+    codes = data.astype(np.uint32)
+    one, two = codes[:-2], codes[:-2] * np.uint32(257) + codes[1:-1] + np.uint32(1000)
+    three = two * np.uint32(263) + codes[2:]
+    place = np.repeat(np.arange(rows, dtype=np.int64) * dims, np.diff(bounds))
+    first, last = int(bounds[0]), int(min(bounds[-1], len(one)))
+    counts = np.zeros(rows * dims)
+    for grams in (one, two, three):
+        slot = ((grams[first:last] * np.uint32(2654435761)) >> np.uint32(16)) % np.uint32(dims)
+        counts += np.bincount(place[: last - first] + slot, minlength=rows * dims)
+    counts = counts.reshape(rows, dims)
+    total = counts.sum(axis=1, keepdims=True)
+    return np.sqrt(counts / np.maximum(total, 1)).astype(np.float32)
