@@ -22,12 +22,13 @@ TOPICS = {
     "figures": r"\d \| |\d[.,]\d\d\b| \| ",
 }
 OTHER = "other"
+DIMENSIONS = ["source", "lang", "topic"]
 # Share of all tokens that is drawn.
 KEEP = 0.6
 # Targets are shares to this power, made to sum to one: below 1, small groups gain.
 EVENNESS = 0.7
-ROUNDS = 12
-TOLERANCE = 0.005
+ROUNDS = 8
+TOLERANCE = 0.01
 
 
 def topic_of(text: str, topics: dict[str, str]) -> Column:
@@ -59,7 +60,7 @@ def raked_cells(
     ``cells`` has one row of ``tokens`` per combination of ``dimensions`` (no nulls).
     The shares of ``targets`` are taken in proportion within each dimension; a
     value without a target is not drawn.  Where a target is more than there is, all
-    of it is drawn.  Rounds end when all weights change by less than half a percent.
+    of it is drawn.  Rounds end when all weights change by less than one percent.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     sums = targets.groupBy("dimension").agg(F.sum("share").alias("_all"))
@@ -91,36 +92,30 @@ def mixed_documents(
     docs: DataFrame, targets: DataFrame | None = None, key: str = "doc_id", text: str = "text", source: str = "source",
     lang: str = "lang", topics: dict[str, str] | None = None, keep: float = KEEP, seed: int = 3,
 ) -> DataFrame:
-    """All rows of ``docs`` with their ``chance`` and whether they are ``drawn``.
+    """Each row of ``docs`` with the chance it is drawn with, and whether it is.
 
     ``targets`` gives shares by ``dimension`` (source, lang or topic) and ``value``;
-    without it, groups are evened out (:func:`evened_targets`).  Returns the columns of
-    ``docs``, then ``mix_topic``, ``mix_tokens`` (words), ``chance`` and ``drawn``, which
-    replace columns of these names.  A null source or language is a group of its own,
-    named by an empty string.  Null and blank texts have no tokens and are drawn
-    with chance ``keep``.  The draw hangs on key and seed alone, so rows that repeat
-    a key in the same cell are drawn together; a null key is a key like any other.
-    An empty table gives an empty result.
+    without it, groups are evened out (:func:`evened_targets`).  Returns ``row`` (a struct
+    of all columns of ``docs``, whatever their names), ``topic``, ``tokens`` (words),
+    ``chance`` and ``drawn``.
+
+    A null source or language is a group of its own, named by an empty string.  Null
+    and blank texts have no tokens and share the chance of their group.  The draw
+    hangs on key and seed alone, so rows that repeat a key within a group are drawn
+    together; a null key is a key like any other.  An empty table gives an empty result.
     """
-    dimensions = ["source", "lang", "topic"]
-    words = F.size(F.split(F.trim(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     ")), " +"))
-    blank = F.coalesce(F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     ")), F.lit("")) == ""
+    plain = F.trim(F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\x0c\r", "     "))
     marked = docs.select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("mix_topic", "mix_tokens", "chance", "drawn")],
-        F.coalesce(topic_of(text, TOPICS if topics is None else topics), F.lit(OTHER)).alias("mix_topic"),
-        F.when(blank, 0).otherwise(words).cast("long").alias("mix_tokens"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
+        F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"),
+        topic_of(text, TOPICS if topics is None else topics).alias("topic"),
+        F.when(plain == "", 0).otherwise(F.size(F.split(plain, " +"))).cast("long").alias("tokens"),
+        F.xxhash64(F.lit(seed), F.col(key)).alias("draw"),
     )
-    place = {"source": F.coalesce(F.col(source).cast("string"), F.lit("")), "lang": F.coalesce(F.col(lang).cast("string"), F.lit("")), "topic": F.col("mix_topic")}
-    cells = materialized(
-        marked.groupBy(*[c.alias(n) for n, c in place.items()]).agg(F.sum("mix_tokens").alias("tokens")), "mixing-cells"
-    )
-    raked = raked_cells(cells, evened_targets(cells, dimensions) if targets is None else targets, dimensions, keep)
-    chances = raked.select(*[F.col(n).alias(f"_cell_{n}") for n in dimensions], F.col("chance").alias("_chance"))
-    same = reduce(Column.__and__, [c == F.col(f"_cell_{n}") for n, c in place.items()])
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 11) / F.lit(float(1 << 53))
-    return (
-        marked.join(chances, same)
-        .drop(*[f"_cell_{n}" for n in dimensions])
-        .withColumnRenamed("_chance", "chance")
-        .withColumn("drawn", draw < F.col("chance"))
+    cells = materialized(marked.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
+    raked = raked_cells(cells, evened_targets(cells, DIMENSIONS) if targets is None else targets, DIMENSIONS, keep)
+    draw = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
+    return marked.join(raked.select(*DIMENSIONS, "chance"), DIMENSIONS).select(
+        "row", "topic", "tokens", "chance", (draw < F.col("chance")).alias("drawn")
     )

@@ -147,3 +147,20 @@ def score_quality(docs: DataFrame, model: AttentionModel, key: str = "doc_id", t
 
     source = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
     return source.mapInArrow(run, f"_id {source.schema['_id'].dataType.simpleString()}, score double").withColumnRenamed("_id", key)
+
+
+def good_documents(docs: DataFrame, model: AttentionModel, least: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, with all their columns."""
+    spark = docs.sparkSession
+    use_small_batches(spark)
+    shared = spark.sparkContext.broadcast(model)
+    place = docs.columns.index(text)
+
+    def run(batches):
+        for batch in batches:
+            rows = range(batch.num_rows)
+            good = [shared.value.scores(texts) >= least for _, texts in chunks(rows, batch.column(place).to_pylist())]
+            if good:
+                yield batch.filter(pa.array(np.concatenate(good)))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -33,6 +33,8 @@ from cardwatch.llm.text import (
 
 WINDOW = 13
 SEED_WORDS = 5
+# Stands for a missing key: the largest long.
+NO_KEY = (1 << 63) - 1
 
 
 def _windows(docs: list[bytes], window: int) -> tuple[np.ndarray, ...]:
@@ -89,7 +91,9 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[bytes]]]:
         start = end
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, carry: list[str] | None = None
+) -> DataFrame:
     """Every document's text without the passages that a document with a smaller key holds.
 
     A word goes if it lies in a window of ``window`` consecutive words whose word
@@ -101,11 +105,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
     ``n_words``, ``n_removed`` and ``repeats``, the removed stretches as an array
     of (first word, number of words).  Null, empty and blank texts have no words
     and give an empty text.  Texts with fewer words than ``window`` stay whole.
-    ``key`` must be an integer, without nulls or repeats; other columns of
-    ``docs`` are not looked at.  An empty table gives an empty result.
+    ``key`` must be an integer.  Rows that repeat a key are one document, so they
+    remove nothing from each other; rows without a key are one document after all
+    others.  An empty table gives an empty result.  Columns named in ``carry`` come
+    along as the fields of a last column ``carried``, whatever their names; other
+    columns are not looked at.
     """
     use_small_batches(docs.sparkSession)
-    source = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
+    rest = F.struct(*[F.col(f"`{c}`") for c in carry]) if carry else F.lit(True)
+    source = docs.select(
+        F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("_id"), F.col(text).alias("_text"), rest.alias("_rest")
+    )
+    rest_type = source.schema["_rest"].dataType.simpleString()
 
     def seeds(batches):
         for batch in batches:
@@ -118,16 +129,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
 
     def pack(batches):
         for batch in batches:
-            ids = batch.column("_id").to_pylist()
+            ids, at = batch.column("_id").to_pylist(), 0
             for some, texts in chunks(ids, batch.column("_text").to_pylist()):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(some, pa.int64()),
                         pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary()),
                         pa.array([len(t) for t in texts], pa.int64()),
+                        batch.column("_rest").slice(at, len(some)),
                     ],
-                    ["_id", "_packed", "_size"],
+                    ["_id", "_packed", "_size", "_rest"],
                 )
+                at += len(some)
 
     def repeated(batch, rows, texts):
         """The windows of a chunk whose seed another document has, too."""
@@ -186,33 +199,36 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", win
                         pa.array(out["words"], pa.int64()),
                         pa.array(out["removed"], pa.int64()),
                         pa.array(out["repeats"], pa.list_(span)),
+                        batch.column("_rest").slice(rows[0], len(rows)),
                     ],
-                    ["_id", "kept_text", "n_words", "n_removed", "repeats"],
+                    ["_id", "kept_text", "n_words", "n_removed", "repeats", "carried"],
                 )
 
     own_seeds = (
-        source.mapInArrow(seeds, "seed long, _id long")
+        source.select("_id", "_text").mapInArrow(seeds, "seed long, _id long")
         .groupBy("seed")
         .agg(F.min("_id").alias("_id"), F.max("_id").alias("_last"))
         .where("_id = _last")
         .groupBy("_id")
         .agg(F.collect_list("seed").alias("_seeds"))
     )
-    packed = source.mapInArrow(pack, "_id long, _packed binary, _size long")
+    packed = source.mapInArrow(pack, f"_id long, _packed binary, _size long, _rest {rest_type}")
     seeded = packed.join(own_seeds, "_id", "left")
     firsts = (
-        seeded.mapInArrow(extend, "w1 long, w2 int, _id long")
+        seeded.drop("_rest").mapInArrow(extend, "w1 long, w2 int, _id long")
         .groupBy("w1", "w2")
         .agg(F.min("_id").alias("_id"))
         .groupBy("_id")
         .agg(F.collect_list("w1").alias("_firsts"))
     )
-    return (
+    found = (
         seeded.join(firsts, "_id", "left")
         .mapInArrow(
             cut,
             "_id long, kept_text string, n_words long, n_removed long,"
-            " repeats array<struct<start: long, words: long>>",
+            f" repeats array<struct<start: long, words: long>>, carried {rest_type}",
         )
+        .withColumn("_id", F.nullif("_id", F.lit(NO_KEY)))
         .withColumnRenamed("_id", key)
     )
+    return found if carry else found.drop("carried")
