@@ -48,3 +48,8 @@ def sf_small(data_root) -> str:
 @pytest.fixture(scope="session")
 def sf_mid(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf_large(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
