@@ -8,6 +8,8 @@ gets an explicit ``+00:00`` so the result does not depend on the session zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def utc_time(value: dt.datetime) -> dt.datetime:
+    """``value`` in UTC; one without a zone is UTC already, whatever the machine's own zone."""
+    return value.replace(tzinfo=dt.UTC) if value.tzinfo is None else value.astimezone(dt.UTC)
+
+
 def parse_utc(text) -> Column:
     """Timestamp of a plain UTC time or an ISO time with offset; NULL otherwise."""
     t = _col(text)

@@ -1,8 +1,8 @@
 """Exchange rates: quote cleaning and conversion of payment amounts to KRW.
 
-Quotes are tiny next to payments and about four in five payments share one
-currency, so payments are never shuffled by currency: quotes are broadcast
-(after a size check) and each payment task looks them up locally.
+Quotes are few next to payments, so adaptive execution sends them to all tasks
+once it has measured them.  Were they ever too many, the payments would be
+shuffled by currency and day, and the skew join would split the common currency.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import PLAIN_DATE, PLAIN_TIME
-from cardwatch.operators.joins import broadcast_if_small
 
 BASE_CURRENCY = "KRW"
 
@@ -47,7 +46,7 @@ def convert_same_day(
         rates = rates.groupBy("currency_code", "_rate_date").agg(
             F.max_by("exchange_rate", F.struct("rate_at_utc", "extracted_at")).alias("exchange_rate")
         )
-    rates = broadcast_if_small(rates.select("currency_code", "_rate_date", "exchange_rate"))
+    rates = rates.select("currency_code", "_rate_date", "exchange_rate")
     trx = staged_trx.withColumn("_trx_date", F.to_date("trx_at_utc"))
     cond = (trx["currency"] == rates["currency_code"]) & (trx["_trx_date"] == rates["_rate_date"])
     rate = F.when(_rate_one(F.col("currency"), base_currency), F.lit(1.0)).otherwise(F.col("exchange_rate"))
@@ -84,39 +83,34 @@ def convert_as_of(
 
     Never a later quote, so no look-ahead.  The range condition becomes an
     equi-join on (currency, day) by spreading each quote's validity interval
-    over the days it covers; the open last interval of a currency runs to the
-    last payment day.  One output row per staged row.  ``base_currency`` (such
-    as KRW) converts at rate 1.
+    over the days it covers.  A currency's last quote is valid without end; it is
+    joined by currency alone, as the closing rate.  One output row per staged row.
+    ``base_currency`` (such as KRW) converts at rate 1.
     """
     intervals = quote_intervals(staged_rates)
     trx = staged_trx.withColumn("_trx_date", F.to_date("trx_at_utc"))
-    last_day = trx.agg(F.max("_trx_date")).first()[0]
-    if last_day is None:
-        last_day_col = F.to_date("rate_at_utc")
-    else:
-        last_day_col = F.greatest(F.lit(last_day), F.to_date("rate_at_utc"))
-    end_day = F.coalesce(F.to_date("valid_to"), last_day_col)
-    days = intervals.select(
-        "currency_code",
-        "rate_at_utc",
-        "valid_to",
-        "exchange_rate",
-        F.explode(F.sequence(F.to_date("rate_at_utc"), end_day)).alias("_day"),
+    days = intervals.where(F.col("valid_to").isNotNull()).withColumn(
+        "_day", F.explode(F.sequence(F.to_date("rate_at_utc"), F.to_date("valid_to")))
+    )
+    closing = intervals.where(F.col("valid_to").isNull()).select(
+        F.col("currency_code").alias("_code"), F.col("rate_at_utc").alias("_closed_at"), F.col("exchange_rate").alias("_closing")
     )
-    days = broadcast_if_small(days)
     cond = (
         (trx["currency"] == days["currency_code"])
         & (trx["_trx_date"] == days["_day"])
         & (days["rate_at_utc"] <= trx["trx_at_utc"])
-        & (days["valid_to"].isNull() | (trx["trx_at_utc"] < days["valid_to"]))
+        & (trx["trx_at_utc"] < days["valid_to"])
     )
     one = _rate_one(F.col("currency"), base_currency)
+    closed = F.col("trx_at_utc") >= F.col("_closed_at")
+    # There is one closing rate for each of the world's currencies.
     return (
         trx.join(days, cond, "left")
-        .withColumn("exchange_rate", F.when(one, F.lit(1.0)).otherwise(F.col("exchange_rate")))
-        .withColumn("rate_at_utc", F.when(one, F.lit(None)).otherwise(F.col("rate_at_utc")))
+        .join(F.broadcast(closing), F.col("currency") == F.col("_code"), "left")
+        .withColumn("exchange_rate", F.when(one, F.lit(1.0)).when(closed, F.col("_closing")).otherwise(F.col("exchange_rate")))
+        .withColumn("rate_at_utc", F.when(one, F.lit(None)).when(closed, F.col("_closed_at")).otherwise(F.col("rate_at_utc")))
         .withColumn("amount_krw", F.col("amount") * F.col("exchange_rate"))
-        .drop("currency_code", "valid_to", "_day", "_trx_date")
+        .drop("currency_code", "valid_to", "_day", "_trx_date", "_code", "_closed_at", "_closing")
     )
 
 
@@ -182,11 +176,9 @@ def fx_quote_problems(raw_rates: DataFrame) -> DataFrame:
 
 def rate_coverage(staged_trx: DataFrame, staged_rates: DataFrame, base_currency: str = BASE_CURRENCY) -> DataFrame:
     """Per currency and day, payments that have and lack a same-day quote."""
-    quoted = broadcast_if_small(
-        staged_rates.select(
-            F.col("currency_code").alias("_code"), F.to_date("rate_at_utc").alias("_day")
-        ).distinct().withColumn("_quoted", F.lit(True))
-    )
+    quoted = staged_rates.select(
+        F.col("currency_code").alias("_code"), F.to_date("rate_at_utc").alias("_day"), F.lit(True).alias("_quoted")
+    ).distinct()
     trx = staged_trx.where(~F.coalesce(F.col("currency") == F.lit(base_currency), F.lit(False)))
     trx = trx.withColumn("trx_date", F.to_date("trx_at_utc"))
     joined = trx.join(

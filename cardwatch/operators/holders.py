@@ -91,7 +91,7 @@ def validate_holders(raw_holders: DataFrame) -> tuple[DataFrame, DataFrame]:
         tagged.where(F.col("reason").isNull())
         .select(
             "user_id",
-            F.regexp_replace(F.trim("user_name"), r"\s+", " ").alias("user_name"),
+            F.trim(F.regexp_replace("user_name", r"\s+", " ")).alias("user_name"),
             F.lower(F.trim("email")).alias("email"),
             F.upper(F.trim("base_country")).alias("base_country"),
             created.alias("created_at_utc"),

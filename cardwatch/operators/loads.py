@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def latest_per_id(raw_trx: DataFrame) -> DataFrame:
     """One row per non-NULL trx_id: the row of its latest load.
 
-    An aggregate with ``max_by``, so the result does not depend on the order
+    An aggregate, so the result does not depend on the order
     or grouping in which loads are merged.  Rows tied on id and load time are
     normally exact copies; if they differ, the greatest row by its columns in
     table order (NULL lowest) wins, so the choice is still repeatable.
@@ -18,8 +18,8 @@ def latest_per_id(raw_trx: DataFrame) -> DataFrame:
     return (
         raw_trx.where(F.col("trx_id").isNotNull())
         .groupBy("trx_id")
-        .agg(F.max_by(F.struct(*cols), _load_order(cols)).alias("_r"))
-        .select("trx_id", "_r.*")
+        .agg(F.max(_load_order(cols)).alias("_r"))
+        .select(*[F.col("trx_id" if c == "trx_id" else f"_r.{c}") for c in raw_trx.columns])
     )
 
 
@@ -34,6 +34,6 @@ def first_per_id(raw_trx: DataFrame) -> DataFrame:
     return (
         raw_trx.where(F.col("trx_id").isNotNull())
         .groupBy("trx_id")
-        .agg(F.min_by(F.struct(*cols), _load_order(cols)).alias("_r"))
-        .select("trx_id", "_r.*")
+        .agg(F.min(_load_order(cols)).alias("_r"))
+        .select(*[F.col("trx_id" if c == "trx_id" else f"_r.{c}") for c in raw_trx.columns])
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions import rules
-from cardwatch.functions.times import days_between
+from cardwatch.functions.times import days_between, utc_time
 from cardwatch.operators.movement import with_movement, with_previous
 
 ALERT_COLUMNS = [
@@ -33,7 +33,7 @@ def as_of_date(as_of=None) -> Column:
     if as_of is None:
         return F.current_date()
     if isinstance(as_of, dt.datetime):
-        return F.to_date(F.lit(as_of))
+        return F.lit(utc_time(as_of).date())
     if isinstance(as_of, dt.date):
         return F.lit(as_of)
     return F.to_date(F.lit(str(as_of)[:10]))
@@ -56,7 +56,8 @@ def latest_snapshot(staged_users: DataFrame, time_col: str = "extracted_at") ->
 
 def user_dimension(staged_users: DataFrame, as_of=None) -> DataFrame:
     """Current state of each user: grade, home country, creation time, status, age in days."""
-    latest = latest_snapshot(staged_users)
+    needed = ["user_id", "user_grade", "base_country", "created_at_utc", "is_active", "extracted_at"]
+    latest = latest_snapshot(staged_users.select(*needed))
     return latest.select(
         "user_id",
         "user_grade",
@@ -90,9 +91,9 @@ def flag(df: DataFrame, amount_col: str = "amount", limit: float = rules.LARGE_A
     )
 
 
-def fraud_alerts(staged_trx: DataFrame, user_dim: DataFrame, **split) -> DataFrame:
+def fraud_alerts(staged_trx: DataFrame, user_dim: DataFrame) -> DataFrame:
     """The alert fact: every staged payment with movement, home country and flags."""
-    moves = with_movement(with_previous(staged_trx, **split))
+    moves = with_movement(with_previous(staged_trx))
     return flag(with_home_country(moves, user_dim)).select(*ALERT_COLUMNS)
 
 
@@ -110,14 +111,13 @@ def fraud_alerts_normalized(
     converted_trx: DataFrame,
     user_dim: DataFrame,
     limit_krw: float = rules.LARGE_AMOUNT_KRW,
-    **split,
 ) -> DataFrame:
     """The fact with the large-payment rule applied to the KRW amount.
 
     ``converted_trx`` is the staged payments with ``amount_krw`` added, one row
     per staged row, as :func:`cardwatch.operators.fx.convert_as_of` returns them.
     """
-    moves = with_movement(with_previous(converted_trx, **split))
+    moves = with_movement(with_previous(converted_trx))
     cols = ALERT_COLUMNS[:7] + ["amount_krw"] + ALERT_COLUMNS[7:]
     return flag(with_home_country(moves, user_dim), "amount_krw", limit_krw).select(*cols)
 

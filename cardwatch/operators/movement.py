@@ -4,40 +4,23 @@ Payments of one user are ordered by time, then payment id (NULL first); rows
 with NULL user_id form one group.  The remaining columns only break ties
 between rows that share time and id, so results do not depend on input order.
 
-Skew: one account can hold a large share of all payments.  A plain
-``Window.partitionBy(user_id)`` would put all of its rows on one task.  A
-first pass over the user column finds users with at least ``split_rows`` rows;
-when there are none, the plain window runs.  Otherwise hot users are split into time buckets of
-``split_seconds``; every bucket gets one extra carry row -- the user's last
-payment before the bucket -- so the first real row of a bucket still sees its
-true predecessor.  Carry rows come from a per-(user, bucket) aggregate and are
-dropped after the window, so the result is exact.
+Skew: one account can hold a large share of all payments, so no task takes a
+user's whole history.  Payments are grouped by user and UTC day.  Every day
+gets one carried row, the user's last payment of an earlier day, so that its
+first payment still sees its true predecessor.  Carried rows come from an
+aggregate that Spark combines before the shuffle, and go after the window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.functions.geo import distance_km, speed_kmh, speed_kmh_seconds
 from cardwatch.functions.times import whole_minutes, whole_seconds
 
-# A user with at least this many payments is split into time buckets.
-SPLIT_ROWS = 2_000_000
-# Width of the time buckets of a split user, in seconds.
-SPLIT_SECONDS = 3600
-
 ORDER_COLUMNS = ["trx_at_utc", "trx_id"]
-TIE_COLUMNS = [
-    "merchant_country",
-    "merchant_lat",
-    "merchant_lon",
-    "amount",
-    "currency",
-    "card_number",
-    "ip_address",
-    "user_agent",
-]
+TIE_COLUMNS = ["merchant_country", "merchant_lat", "merchant_lon", "amount", "currency"]
 PREVIOUS = {
     "trx_at_utc": "prev_trx_at",
     "merchant_country": "prev_country",
@@ -52,97 +35,36 @@ def order_columns(df: DataFrame) -> list[str]:
     return ORDER_COLUMNS + [c for c in TIE_COLUMNS if c in df.columns]
 
 
-def order_exprs(df: DataFrame) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in order_columns(df)]
-
-
-def hot_keys(df: DataFrame, key: str, split_rows: int) -> DataFrame:
-    """Keys holding at least ``split_rows`` rows.
-
-    At most ``rows / split_rows`` keys qualify, which bounds the size of this
-    table and makes it safe to broadcast.
-    """
+def _carried_rows(dated: DataFrame, key: str, cols: list[str], order: list[str]) -> DataFrame:
+    """For every day of a key but its first, the key's last row of an earlier day."""
+    last = dated.groupBy(key, "_day").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
+    by_day = Window.partitionBy(key).orderBy("_day")
     return (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") >= F.lit(split_rows))
-        .select(key, F.lit(True).alias("_hot"))
+        last.select(key, "_day", F.lag("_last").over(by_day).alias("_last"))
+        .where(F.col("_last").isNotNull())
+        .select(key, "_day", *[F.col(f"_last.{c}").alias(c) for c in cols], F.lit(True).alias("_carried"))
     )
 
 
-def find_hot_keys(df: DataFrame, key: str, split_rows: int) -> DataFrame | None:
-    """The hot keys of ``df``, or None when no key reaches ``split_rows`` rows.
-
-    The check reads only the key column; when nothing is hot, the caller
-    keeps the plain one-shuffle window and skips the split altogether.
-    """
-    hot = hot_keys(df, key, split_rows)
-    return hot if hot.limit(1).count() > 0 else None
-
-
-def with_buckets(
-    df: DataFrame, key: str, time_col: str, split_rows: int, split_seconds: int,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``_bucket``: a time bucket for rows of hot keys, NULL for all others."""
-    if hot is None:
-        hot = hot_keys(df, key, split_rows)
-    joined = df.join(F.broadcast(hot).withColumnRenamed(key, "_hot_key"),
-                     df[key].eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
-    bucket = F.floor(F.unix_seconds(F.col(time_col)) / F.lit(split_seconds)).cast("long")
-    return joined.withColumn("_bucket", F.when(F.col("_hot"), bucket)).drop("_hot")
-
-
-def _carry_rows(bucketed: DataFrame, key: str, cols: list[str], order: list[str]) -> DataFrame:
-    """For every bucket of a split key, the key's last row in earlier buckets."""
-    ordering = F.struct(*[F.col(c) for c in order])
-    last = (
-        bucketed.where(F.col("_bucket").isNotNull())
-        .groupBy(key, "_bucket")
-        .agg(F.max_by(F.struct(*cols), ordering).alias("_last"))
-    )
-    by_bucket = Window.partitionBy(key).orderBy("_bucket")
-    return (
-        last.select(key, "_bucket", F.lag("_last").over(by_bucket).alias("_carry"))
-        .where(F.col("_carry").isNotNull())
-        .select(key, "_bucket", *[F.col(f"_carry.{c}").alias(c) for c in cols])
-        .withColumn("_carry_row", F.lit(True))
-    )
-
-
-def with_previous(
-    staged: DataFrame,
-    key: str = "user_id",
-    split_rows: int = SPLIT_ROWS,
-    split_seconds: int = SPLIT_SECONDS,
-    tie_break: tuple[str, ...] = (),
-) -> DataFrame:
+def with_previous(staged: DataFrame, key: str = "user_id", tie_break: tuple[str, ...] = ()) -> DataFrame:
     """Add the previous payment's time, country, point and id.
 
     All NULL on a user's first payment.  NULLs in the previous row are taken as
     they are.  An exact repeat follows its twin, so its previous values are its own.
-    ``tie_break`` names extra columns that order rows equal in every other
-    column, such as the arrival of a redelivered copy.
+    ``tie_break`` names extra columns that order rows equal in the usual ones,
+    such as the arrival of a redelivered copy.
     """
     order = order_columns(staged) + list(tie_break)
-    order_by = [F.col(c).asc_nulls_first() for c in order]
-    hot = find_hot_keys(staged, key, split_rows)
-    if hot is None:
-        w = Window.partitionBy(key).orderBy(*order_by)
-        prev = F.lag(F.struct(*[F.col(c).alias(p) for c, p in PREVIOUS.items()])).over(w)
-        return staged.withColumn("_prev", prev).select(
-            *staged.columns, *[F.col(f"_prev.{p}").alias(p) for p in PREVIOUS.values()]
-        )
     carried = list(dict.fromkeys(order + list(PREVIOUS)))
-    bucketed = with_buckets(staged, key, "trx_at_utc", split_rows, split_seconds, hot)
-    rows = bucketed.withColumn("_carry_row", F.lit(False)).unionByName(
-        _carry_rows(bucketed, key, carried, order), allowMissingColumns=True
+    dated = staged.withColumn("_day", F.to_date("trx_at_utc"))
+    rows = dated.withColumn("_carried", F.lit(False)).unionByName(
+        _carried_rows(dated, key, carried, order), allowMissingColumns=True
     )
-    w = Window.partitionBy(key, "_bucket").orderBy(*order_by)
-    prev = F.lag(F.struct(*[F.col(c).alias(p) for c, p in PREVIOUS.items()])).over(w)
+    in_order = Window.partitionBy(key, "_day").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    prev = F.lag(F.struct(*[F.col(c).alias(p) for c, p in PREVIOUS.items()])).over(in_order)
     return (
         rows.withColumn("_prev", prev)
-        .where(~F.col("_carry_row"))
+        .where(~F.col("_carried"))
         .select(*staged.columns, *[F.col(f"_prev.{p}").alias(p) for p in PREVIOUS.values()])
     )
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from cardwatch.session import path_exists
+
 POINTER_SCHEMA = StructType([
     StructField("mart_name", StringType(), False),
     StructField("version_path", StringType(), False),
@@ -42,10 +44,9 @@ def publish(spark: SparkSession, root: str, namespace: str, mart: str, version_p
 
 def served_version(spark: SparkSession, root: str, namespace: str, mart: str) -> str | None:
     """The version folder currently served for ``mart``, or None if none was published."""
-    try:
-        log = spark.read.schema(POINTER_SCHEMA).parquet(pointer_path(root, namespace))
-    except Exception:
+    if not path_exists(spark, pointer_path(root, namespace)):
         return None
+    log = spark.read.schema(POINTER_SCHEMA).parquet(pointer_path(root, namespace))
     latest = (
         log.where(F.col("mart_name") == F.lit(mart))
         .agg(F.max_by("version_path", "published_at").alias("v"))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.functions.times import whole_seconds
+from cardwatch.functions.times import utc_time, whole_seconds
 
 # Freshness limits in hours: above WARN_HOURS warns, above ERROR_HOURS is an error.
 WARN_HOURS = 12
@@ -69,7 +69,9 @@ def declared_tests(alerts: DataFrame, unique: list[str], not_null: list[str],
 def _as_of_ts(as_of) -> Column:
     if as_of is None:
         return F.current_timestamp()
-    if isinstance(as_of, (dt.datetime, dt.date)):
+    if isinstance(as_of, dt.datetime):
+        return F.lit(utc_time(as_of))
+    if isinstance(as_of, dt.date):
         return F.lit(as_of).cast("timestamp")
     return F.to_timestamp(F.lit(str(as_of)))
 

@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.functions.times import utc_time
+
 FEATURES = [
     "time_diff_minutes",
     "distance_km",
@@ -50,7 +52,7 @@ def train_and_score(features: DataFrame, cutoff: dt.datetime, seed: int = 7) ->
     Returns (trx_id, fraud_score) with the score the predicted probability of fraud.
     """
     table = feature_table(features)
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = F.lit(utc_time(cutoff))
     train = table.where(F.col("trx_at_utc") < cut)
     test = table.where(F.col("trx_at_utc") >= cut)
     model = Pipeline(stages=[

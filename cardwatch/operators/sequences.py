@@ -1,8 +1,8 @@
 """Per-user sequence features: new devices, hourly velocity, sessions, transitions.
 
 All of them order a user's payments as :mod:`cardwatch.operators.movement`
-does and split heavy users into time buckets the same way, so one account with
-a large share of the payments never lands on one task in full.
+does and work on stretches of time of a user, so one account with a large share
+of the payments never lands on one task in full.
 """
 
 from __future__ import annotations
@@ -10,17 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators.movement import (
-    SPLIT_ROWS,
-    SPLIT_SECONDS,
-    find_hot_keys,
-    order_columns,
-    with_buckets,
-    with_previous,
-)
+from cardwatch.operators.movement import order_columns, with_previous
 
+# What tells a user's payments apart that are equal in time, id, place and amount.
+DEVICE_ORDER = ("card_number", "ip_address", "user_agent")
 
-def with_new_device(staged: DataFrame, split_rows: int = SPLIT_ROWS) -> DataFrame:
+
+def with_new_device(staged: DataFrame) -> DataFrame:
     """Flag a user's first payment from a device string not seen before.
 
     Not on a user's first payment; NULL agents are never new and never seen.
@@ -28,17 +24,18 @@ def with_new_device(staged: DataFrame, split_rows: int = SPLIT_ROWS) -> DataFram
     full row ordering, whose key is unique up to exact copies; of copies only
     the first is new.
     """
-    key = F.struct(*[F.col(c) for c in order_columns(staged)])
-    prev = with_previous(staged, split_rows=split_rows).withColumn("_k", key)
+    key = F.struct(*[F.col(c) for c in [*order_columns(staged), *DEVICE_ORDER]])
+    prev = with_previous(staged, tie_break=DEVICE_ORDER).withColumn("_k", key)
     firsts = (
         staged.where(F.col("user_agent").isNotNull())
         .groupBy("user_id", "user_agent")
         .agg(F.min(key).alias("_first_k"))
         .select(F.col("user_id").alias("_uid"), "_first_k", F.lit(True).alias("_first"))
     )
-    copy_no = F.row_number().over(Window.partitionBy("user_id", "_k").orderBy("_k"))
-    joined = prev.withColumn("_copy", copy_no).join(
-        firsts, prev["user_id"].eqNullSafe(firsts["_uid"]) & (prev["_k"] == firsts["_first_k"]), "left"
+    # The first of some copies is the one whose previous payment is not a copy.
+    copies = Window.partitionBy("user_id", "_k").orderBy(F.col("prev_trx_at").asc_nulls_first())
+    joined = prev.withColumn("_copy", F.row_number().over(copies)).join(
+        firsts, prev["user_id"].eqNullSafe(firsts["_uid"]) & (F.col("_k").eqNullSafe(firsts["_first_k"])), "left"
     )
     is_new = (
         F.coalesce(F.col("_first"), F.lit(False))
@@ -48,80 +45,52 @@ def with_new_device(staged: DataFrame, split_rows: int = SPLIT_ROWS) -> DataFram
     return joined.withColumn("is_new_device", is_new).drop("_uid", "_first_k", "_first", "_copy", "_k")
 
 
-def velocity(staged: DataFrame, seconds: int = 3600, split_rows: int = SPLIT_ROWS) -> DataFrame:
+def velocity(staged: DataFrame, seconds: int = 3600) -> DataFrame:
     """Payments and amount of the same user in the ``seconds`` up to each payment.
 
-    Rows at equal time see each other.  A heavy user is split into buckets at
-    least ``seconds`` wide; each of its rows is copied into the next bucket as
-    context, so every window frame is complete inside one bucket.
+    Rows at equal time see each other.  Payments are first summed per user and
+    second, so that no window frame holds more than ``seconds`` + 1 sums.  Time is
+    cut into stretches of that length; each sum is also copied into the next
+    stretch, so every frame is complete inside one.
     """
-    hot = find_hot_keys(staged, "user_id", split_rows)
-    if hot is None:
-        w = Window.partitionBy("user_id").orderBy("_ts").rangeBetween(-seconds, 0)
-        return (
-            staged.withColumn("_ts", F.unix_seconds("trx_at_utc"))
-            .withColumn("payments_1h", F.count(F.lit(1)).over(w))
-            .withColumn("amount_1h", F.sum("amount").over(w))
-            .drop("_ts")
-        )
-    width = max(SPLIT_SECONDS, seconds)
-    b = with_buckets(staged, "user_id", "trx_at_utc", split_rows, width, hot).withColumn(
-        "_ts", F.unix_seconds("trx_at_utc")
+    timed = staged.withColumn("_ts", F.unix_seconds("trx_at_utc"))
+    sums = timed.groupBy(F.col("user_id").alias("_uid"), F.col("_ts").alias("_at")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")
     )
-    context = b.where(F.col("_bucket").isNotNull()).withColumn("_bucket", F.col("_bucket") + 1)
-    rows = b.withColumn("_ctx", F.lit(False)).unionByName(context.withColumn("_ctx", F.lit(True)))
-    w = Window.partitionBy("user_id", "_bucket").orderBy("_ts").rangeBetween(-seconds, 0)
-    return (
-        rows.withColumn("payments_1h", F.count(F.lit(1)).over(w))
-        .withColumn("amount_1h", F.sum("amount").over(w))
-        .where(~F.col("_ctx"))
-        .drop("_ctx", "_bucket", "_ts")
+    own = F.floor(F.col("_at") / seconds)
+    frame = Window.partitionBy("_uid", "_stretch").orderBy("_at").rangeBetween(-seconds, 0)
+    totals = (
+        sums.withColumn("_stretch", F.explode(F.array(own, own + 1)))
+        .withColumn("payments_1h", F.sum("_n").over(frame))
+        .withColumn("amount_1h", F.sum("_amount").over(frame))
+        .where(F.col("_stretch") == own)
+        .select("_uid", "_at", "payments_1h", "amount_1h")
     )
+    same = timed["user_id"].eqNullSafe(totals["_uid"]) & (timed["_ts"] == totals["_at"])
+    return timed.join(totals, same).drop("_uid", "_at", "_ts")
 
 
-def sessions(staged: DataFrame, gap_seconds: int = 1800, split_rows: int = SPLIT_ROWS) -> DataFrame:
+def sessions(staged: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Group each user's payments into sessions split by gaps over ``gap_seconds``.
 
     A row starts a session when it has no previous payment or the gap exceeds
-    the limit; every row belongs to the latest start at or before it.  For a
-    split user the latest start of earlier buckets is carried into each bucket.
+    the limit; every row belongs to the latest start at or before it.  The latest
+    start of earlier days is carried into each day.
     """
-    prev = with_previous(staged.where(F.col("user_id").isNotNull()), split_rows=split_rows)
+    prev = with_previous(staged.where(F.col("user_id").isNotNull()))
     gap = F.unix_seconds("trx_at_utc") - F.unix_seconds("prev_trx_at")
     starts = prev.withColumn(
         "_start", F.when(F.col("prev_trx_at").isNull() | (gap > gap_seconds), F.col("trx_at_utc"))
+    ).withColumn("_day", F.to_date("trx_at_utc"))
+    in_order = Window.partitionBy("user_id", "_day").orderBy(*[F.col(c).asc_nulls_first() for c in order_columns(staged)])
+    running = F.last("_start", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier_days = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        starts.groupBy("user_id", "_day").agg(F.max("_start").alias("_day_start"))
+        .select("user_id", "_day", F.max("_day_start").over(earlier_days).alias("_before"))
     )
-    order = [F.col(c).asc_nulls_first() for c in order_columns(staged)]
-    hot = find_hot_keys(starts, "user_id", split_rows)
-    if hot is None:
-        running = F.last("_start", ignorenulls=True).over(
-            Window.partitionBy("user_id").orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        return _summarize_sessions(starts.withColumn("session_start", running))
-    b = with_buckets(starts, "user_id", "trx_at_utc", split_rows, SPLIT_SECONDS, hot)
-    running = F.last("_start", ignorenulls=True).over(
-        Window.partitionBy("user_id", "_bucket").orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carry = (
-        b.where(F.col("_bucket").isNotNull())
-        .groupBy("user_id", "_bucket")
-        .agg(F.max("_start").alias("_bucket_start"))
-        .withColumn(
-            "_carry",
-            F.last("_bucket_start", ignorenulls=True).over(
-                Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .select("user_id", "_bucket", "_carry")
-    )
-    labelled = (
-        b.withColumn("_run", running)
-        .join(carry, ["user_id", "_bucket"], "left")
-        .withColumn("session_start", F.coalesce("_run", "_carry"))
-    )
-    return _summarize_sessions(labelled)
+    labelled = starts.withColumn("_run", running).join(carried, ["user_id", "_day"])
+    return _summarize_sessions(labelled.withColumn("session_start", F.coalesce("_run", "_before")))
 
 
 def _summarize_sessions(labelled: DataFrame) -> DataFrame:

@@ -22,10 +22,11 @@ STAGED_PAYMENT_COLUMNS = [
 ]
 
 
-def stage_transactions(raw: DataFrame) -> DataFrame:
+def stage_transactions(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed payments: drop the expiry date and load time, parse the payment time.
 
-    Rows whose time is not valid are left out; repeats are kept.
+    Rows whose time is not valid are left out; repeats are kept.  ``keep`` names
+    further columns that come along.
     """
     return (
         raw.withColumn("trx_at_utc", parse_utc("trx_at"))
@@ -42,6 +43,7 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
             F.col("merchant_lon").cast("double"),
             F.col("ip_address").cast("string"),
             F.col("user_agent").cast("string"),
+            *keep,
         )
     )
 

@@ -273,8 +273,3 @@ SELECT trx_id, min(reported_at) AS first_reported_at, count(DISTINCT report_id)
        arg_min(fraud_type, struct_pack(reported_at, report_id)) FILTER (WHERE fraud_type IS NOT NULL) AS fraud_type,
        trx_id IN (SELECT trx_id FROM card_payments WHERE trx_id IS NOT NULL) AS known_payment
 FROM r GROUP BY trx_id"""
-
-APPROX_EXACT_DEVICES_SQL = """
-SELECT user_id, count(*) AS payments, CAST(count(DISTINCT user_agent) AS DOUBLE) AS est_devices,
-       CAST(count(DISTINCT ip_address) AS DOUBLE) AS est_ips
-FROM card_payments WHERE user_id IS NOT NULL GROUP BY 1"""

@@ -9,11 +9,12 @@ can read what another wrote and a lost executor only costs a task retry.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from cardwatch.functions.times import parse_utc
 from cardwatch.operators import incremental, marts, planting, publishing, quality, staging
@@ -24,6 +25,7 @@ from cardwatch.sources import tables
 
 DIM_USERS = "dim_users"
 FCT_FRAUD_ALERTS = "fct_fraud_alerts"
+STG_EXCHANGE_RATE = "stg_exchange_rate"
 
 
 def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,6 +62,15 @@ def fact_checks(fact: DataFrame) -> DataFrame:
     return quality.declared_tests(fact, ["trx_id"], FACT_NOT_NULL, name_col="check_name")
 
 
+def write_marts(spark: SparkSession, tables_dir: str, rates_path: str, dim_path: str, fact_path: str, as_of=None) -> None:
+    """Write the typed quotes, the user dimension and the alert fact, each in full."""
+    tables.write_table(core.staged_rates(spark, tables_dir), rates_path)
+    tables.write_table(core.user_dimension(spark, tables_dir, as_of), dim_path)
+    # The fact reads the written dimension, so both marts agree on home countries.
+    fact = marts.fraud_alerts(core.staged_payments(spark, tables_dir), spark.read.parquet(dim_path))
+    tables.write_table(fact, fact_path)
+
+
 def build_marts(
     spark: SparkSession,
     tables_dir: str,
@@ -67,19 +78,16 @@ def build_marts(
     namespace: str = "dev",
     as_of=None,
 ) -> DataFrame:
-    """Rebuild both marts in full in ``root/namespace`` and report the checks.
+    """Rebuild the typed quotes and both marts in full in ``root/namespace`` and report the checks.
 
     The checks read the written fact, not the plan that wrote it.  A rerun
     with the same inputs and ``as_of`` overwrites both tables with the same rows.
     """
     raw_trx = _raw(spark, tables_dir, "card_payments")
-    dim = core.user_dimension(spark, tables_dir, as_of)
-    dim_path = tables.mart_path(root, namespace, DIM_USERS)
-    fact_path = tables.mart_path(root, namespace, FCT_FRAUD_ALERTS)
-    tables.write_table(dim, dim_path)
-    # The fact reads the written dimension, so both marts agree on home countries.
-    fact = marts.fraud_alerts(core.staged_payments(spark, tables_dir), spark.read.parquet(dim_path))
-    tables.write_table(fact, fact_path)
+    rates_path, dim_path, fact_path = (
+        tables.mart_path(root, namespace, m) for m in (STG_EXCHANGE_RATE, DIM_USERS, FCT_FRAUD_ALERTS)
+    )
+    write_marts(spark, tables_dir, rates_path, dim_path, fact_path, as_of)
     written = spark.read.parquet(fact_path)
     return fact_checks(written).unionByName(freshness_check(raw_trx, as_of))
 
@@ -90,6 +98,36 @@ def daily_fraud_marts(spark: SparkSession, tables_dir: str, root: str | None = N
     return build_marts(spark, tables_dir, root or scratch_path(spark, "marts"), namespace, as_of)
 
 
+def daily_model_run(spark: SparkSession, tables_dir: str, root: str | None = None,
+                    namespace: str = "dev", as_of=None) -> DataFrame:
+    """The whole daily run: every model from the raw tables, then the checks on the marts.
+
+    The staged models become views and the marts tables; intermediate ones are
+    computed only.  The check report is written beside the marts as ``data_checks``.
+    Returns the row count of each model and the total of its main figure.
+    """
+    root = root or scratch_path(spark, "marts")
+    tables.write_table(build_marts(spark, tables_dir, root, namespace, as_of), tables.mart_path(root, namespace, "data_checks"))
+    core.register_views(spark, tables_dir)
+    models = [
+        ("stg_card_transactions", "view", spark.table("stg_card_transactions"), "amount"),
+        ("stg_users", "view", spark.table("stg_users"), None),
+        (STG_EXCHANGE_RATE, "view", spark.table(STG_EXCHANGE_RATE), "exchange_rate"),
+        ("int_trx_converted", "none", core.trx_converted(spark, tables_dir), "amount_krw"),
+        ("int_trx_with_lag", "none", core.payment_movement(spark, tables_dir), "distance_km"),
+        (DIM_USERS, "table", spark.read.parquet(tables.mart_path(root, namespace, DIM_USERS)), None),
+        (FCT_FRAUD_ALERTS, "table", spark.read.parquet(tables.mart_path(root, namespace, FCT_FRAUD_ALERTS)), "amount"),
+    ]
+    parts = [
+        model.agg(
+            F.count(F.lit(1)).alias("rows"),
+            (F.sum(F.when(~F.isnan(figure), F.col(figure))) if figure else F.lit(None).cast("double")).alias("total"),
+        ).select(F.lit(name).alias("model"), F.lit(stored).alias("stored_as"), "rows", "total")
+        for name, stored, model, figure in models
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def publish_checked_marts(spark: SparkSession, tables_dir: str, root: str | None = None,
                           namespace: str = "prod", as_of=None) -> DataFrame:
     """Build both marts as new versions and publish each only if its checks pass.
@@ -98,11 +136,10 @@ def publish_checked_marts(spark: SparkSession, tables_dir: str, root: str | None
     published once written.  A mart whose checks fail keeps its old version.
     """
     root = root or scratch_path(spark, "marts")
-    dim_path = publishing.new_version_path(root, namespace, DIM_USERS)
-    fact_path = publishing.new_version_path(root, namespace, FCT_FRAUD_ALERTS)
-    tables.write_table(core.user_dimension(spark, tables_dir, as_of), dim_path)
-    fact = marts.fraud_alerts(core.staged_payments(spark, tables_dir), spark.read.parquet(dim_path))
-    tables.write_table(fact, fact_path)
+    rates_path, dim_path, fact_path = (
+        publishing.new_version_path(root, namespace, m) for m in (STG_EXCHANGE_RATE, DIM_USERS, FCT_FRAUD_ALERTS)
+    )
+    write_marts(spark, tables_dir, rates_path, dim_path, fact_path, as_of)
     failed = fact_checks(spark.read.parquet(fact_path)).agg(
         F.count_if(F.col("status") != "pass").alias("n")
     ).first()["n"]
@@ -121,18 +158,27 @@ def backfill_days(alerts: DataFrame, target: str, first: dt.date, last: dt.date)
     """Overwrite only the payment-date partitions from ``first`` to ``last`` of ``target``.
 
     Movement is computed over the whole history before the date filter, so a
-    payment's previous one may lie before the range.
+    payment's previous one may lie before the range.  A stored day that has no
+    payments any more is overwritten by an empty one.
     """
-    rows = alerts.withColumn("trx_date", F.to_date("trx_at_utc")).where(
-        F.col("trx_date").between(F.lit(first), F.lit(last))
-    )
+    spark, day = alerts.sparkSession, F.col("trx_date")
+    rows = alerts.withColumn("trx_date", F.to_date("trx_at_utc")).where(day.between(F.lit(first), F.lit(last)))
+    stored = set()
+    if path_exists(spark, target):
+        known = spark.read.parquet(target).where(day.between(F.lit(first), F.lit(last)))
+        stored = {r[0] for r in known.select("trx_date").distinct().collect()}
+    # A date's rows go to as many tasks as their size asks for.
     (
-        rows.repartition("trx_date")
+        rows.hint("rebalance", day)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trx_date")
         .parquet(target)
     )
+    if stored:
+        left = {r[0] for r in rows.select("trx_date").distinct().collect()}
+        for gone in stored - left:
+            rows.drop("trx_date").limit(0).write.mode("overwrite").parquet(f"{target}/trx_date={gone.isoformat()}")
 
 
 def backfill_alert_days(
@@ -158,27 +204,14 @@ def backfill_alert_days(
 
 # ---------------------------------------------------------------- incremental upkeep
 
-APPLIED_SCHEMA = StructType([
-    StructField("load_date", DateType(), False),
-    StructField("store_path", StringType(), False),
-    StructField("fact_path", StringType(), True),
-])
-
-
-def land_loads(raw: DataFrame, landing: str) -> None:
-    """Write raw rows into one partition per UTC load date, as daily loads arrive."""
-    (
-        raw.withColumn("load_date", F.to_date("_loaded_at"))
-        .repartition("load_date")
-        .write.mode("overwrite")
-        .partitionBy("load_date")
-        .parquet(landing)
-    )
+# One row per applied load, in order of application; ``rows`` is what the load date held then.
+APPLIED_SCHEMA = "step int, load_date date, rows long, store_path string, fact_path string"
 
 
-def _applied(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/_applied"
-    return spark.read.schema(APPLIED_SCHEMA).parquet(path) if path_exists(spark, path) else None
+def _on_date(table: DataFrame, day: dt.date) -> DataFrame:
+    """Rows loaded on a UTC date, as a range that Parquet files can be skipped by."""
+    start, end = (F.lit(d).cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
+    return table.where((F.col("_loaded_at") >= start) & (F.col("_loaded_at") < end))
 
 
 def apply_loads(
@@ -191,41 +224,34 @@ def apply_loads(
 
     Each load merges into the payment store by trx_id and, with ``raw_holders``,
     updates the alert fact.  Every state is written to its own folder and then
-    logged in ``_applied``; a restart resumes at the first load not logged, and
-    rerunning a load rewrites the same rows.
+    logged in ``_applied``.  A later call applies the load dates that are new since
+    then, and again those that have got more rows; merging a load twice changes
+    nothing, and neither does the order of loads.
     """
     use_utc(spark)
-    landing = f"{root}/landing"
-    if not path_exists(spark, f"{landing}/_SUCCESS"):
-        land_loads(raw_trx, landing)
-    landed = spark.read.parquet(landing)
-    dates = [r[0] for r in landed.select("load_date").distinct().orderBy("load_date").collect()]
-    log = _applied(spark, root)
-    done = {}
-    if log is not None:
-        done = {r["load_date"]: (r["store_path"], r["fact_path"]) for r in log.collect()}
-    store_path = fact_path = None
-    prev_date = None
+    log_path = f"{root}/_applied"
+    log = []
+    if path_exists(spark, log_path):
+        log = spark.read.schema(APPLIED_SCHEMA).parquet(log_path).orderBy("step").collect()
+    taken = {r.load_date: r.rows for r in log}
+    store_path, fact_path = (log[-1].store_path, log[-1].fact_path) if log else (None, None)
+    newest = max(taken, default=None)
     dim = None
-    for d in dates:
-        if d in done:
-            store_path, fact_path = done[d]
-            prev_date = d
-            continue
-        load = landed.where(F.col("load_date") == F.lit(d)).drop("load_date").select(*raw_trx.columns)
+    loads = raw_trx.groupBy(F.to_date("_loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("rows")).orderBy("day").collect()
+    pending = [(r.day, r.rows) for r in loads if taken.get(r.day) != r.rows]
+    for step, (d, count) in enumerate(pending, len(log)):
+        load = _on_date(raw_trx, d)
         old_store = (
             spark.read.parquet(store_path) if store_path else spark.createDataFrame([], raw_trx.schema)
         )
-        new_store_path = f"{root}/store/load_date={d.isoformat()}"
+        state = f"step={step}-{uuid.uuid4().hex[:8]}"
+        new_store_path, new_fact_path = f"{root}/store/{state}", None
         tables.write_table(incremental.merge_payments(old_store, load), new_store_path)
-        new_fact_path = None
         if raw_holders is not None:
             new_store = spark.read.parquet(new_store_path)
             loaded = F.to_date("_loaded_at")
-            holders_so_far = raw_holders.where(loaded <= F.lit(d))
-            new_holders = holders_so_far
-            if prev_date is not None:
-                new_holders = holders_so_far.where(loaded > F.lit(prev_date))
+            holders_so_far = raw_holders.where(loaded <= F.lit(max(d, newest or d)))
+            new_holders = holders_so_far if newest is None else holders_so_far.where(loaded > F.lit(newest))
             has_new = new_holders.limit(1).count() > 0
             # The dimension changes only when snapshots arrive; keep it cached until then.
             if dim is None or has_new:
@@ -243,13 +269,13 @@ def apply_loads(
                 fact, old_store, new_store, load,
                 new_holders.select("user_id") if has_new else None, dim, cached,
             )
-            new_fact_path = f"{root}/fact/load_date={d.isoformat()}"
+            new_fact_path = f"{root}/fact/{state}"
             tables.write_table(updated, new_fact_path)
             for frame in cached:
                 frame.unpersist()
-        spark.createDataFrame([(d, new_store_path, new_fact_path)], APPLIED_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(f"{root}/_applied")
-        store_path, fact_path, prev_date = new_store_path, new_fact_path, d
+        spark.createDataFrame([(step, d, count, new_store_path, new_fact_path)], APPLIED_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(log_path)
+        store_path, fact_path, newest = new_store_path, new_fact_path, max(d, newest or d)
     if dim is not None:
         dim.unpersist()
     return fact_path if raw_holders is not None else store_path

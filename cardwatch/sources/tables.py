@@ -6,14 +6,18 @@ into a number and a malformed file fails instead of silently changing type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cardwatch.sources.schemas import RAW
 
 # CSV options that keep long user agents with commas, quotes and line breaks
-# intact.  NULL is written as \N and empty text as "", so the two stay apart
-# when read back (a text value of exactly \N reads back as NULL).
+# intact, and the spaces around values.  NULL is written as \N and empty text as
+# "", so the two stay apart when read back.  Text that begins with a backslash
+# gets a second one in the file, so a text value of \N is not taken for NULL.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -22,6 +26,8 @@ CSV_OPTIONS = {
     "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": ""}
@@ -57,13 +63,20 @@ def chronological(raw: DataFrame) -> DataFrame:
     return raw.orderBy(F.col("trx_at").asc_nulls_first(), F.col("trx_id").asc_nulls_first())
 
 
+def _change_text(df: DataFrame, start: str, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` made to all text that begins with ``start``."""
+    texts = [f.name for f in df.schema.fields if f.dataType == StringType()]
+    return df.withColumns({c: F.when(F.col(c).startswith(start), change(F.col(c))).otherwise(F.col(c)) for c in texts})
+
+
 def write_log_csv(raw: DataFrame, path: str) -> None:
     """Write a payment log as CSV with a header and no index column, oldest first.
 
     The global sort is a range exchange, so the part files hold consecutive,
     ordered ranges and the written files read back oldest first.
     """
-    writer = chronological(raw).write.mode("overwrite")
+    escaped = _change_text(chronological(raw), "\\", lambda text: F.concat(F.lit("\\"), text))
+    writer = escaped.write.mode("overwrite")
     for key, value in CSV_WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)
@@ -74,7 +87,7 @@ def read_log_csv(spark: SparkSession, path: str, name: str = "card_payments") ->
     reader = spark.read.schema(RAW[name])
     for key, value in CSV_READ_OPTIONS.items():
         reader = reader.option(key, value)
-    return reader.csv(path)
+    return _change_text(reader.csv(path), "\\\\", lambda text: text.substr(F.lit(2), F.length(text)))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -26,7 +26,7 @@ LOG_SCHEMA = StructType([
 ])
 
 
-def read_holder_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_holder_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(CARD_HOLDERS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,42 +1,51 @@
 """Structured Streaming jobs over the payment stream.
 
-The stream is the raw payment log landing as files, one arrival batch per UTC
-load date.  Each job takes the streaming DataFrame from
-:func:`read_payment_stream`, an output folder and a checkpoint folder, and runs
-until the files available are processed.  Restarting with the same checkpoint
-resumes after the last committed batch: nothing is repeated or lost.
+The stream is the raw payment log landing as files.  The rows of one UTC load
+date are one arrival batch, in however many files and micro-batches they land.
+Each job takes the streaming DataFrame from :func:`read_payment_stream`, an
+output folder and a checkpoint folder, and runs until the files available are
+processed.  Restarting with the same checkpoint resumes after the last committed
+micro-batch: nothing is repeated or lost.
 
 * :func:`start_travel_screen` compares each payment with the latest earlier
   payment of the same user seen so far.  Per-user state lives in a history
   table written by the job, so it survives restarts and executor loss and is
-  never held whole by one task; each batch reads only what it can touch.
+  never held whole by one task.
 * :func:`start_hourly_counts` counts payments per hour and country with a
   48-hour watermark on payment time; late rows are counted apart.
-* :func:`start_first_arrival` keeps the first arrival of every payment id
-  with Spark's stateful de-duplication.
+* :func:`start_first_arrival` keeps the first arrival of every payment id.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from cardwatch.functions import rules
 from cardwatch.functions.times import parse_utc
-from cardwatch.operators import movement, staging
+from cardwatch.operators import loads, movement, staging
 from cardwatch.session import path_exists
 from cardwatch.sources.schemas import CARD_PAYMENTS
 
-# Rows whose payment time is more than this before the newest time seen in
-# earlier batches are dropped from the hourly counts.
+# Rows whose payment time is more than this before the newest time seen on
+# earlier load dates are dropped from the hourly counts.
 LATE_HOURS = 48
 
-# Rows seen so far: the staged payment columns and the arrival date they came with.
-HISTORY_SCHEMA = StructType(
-    [f for f in CARD_PAYMENTS.fields if f.name in staging.STAGED_PAYMENT_COLUMNS and f.name != "trx_at"]
-    + [StructField("trx_at_utc", TimestampType()), StructField("arrival_date", DateType())]
+# What is kept of the rows seen so far, with the load date and micro-batch they came with.
+HISTORY_COLUMNS = [
+    "trx_id", "user_id", "trx_at_utc", "amount", "currency", "merchant_country", "merchant_lat", "merchant_lon", "arrival_date",
+]
+HISTORY_SCHEMA = (
+    "trx_id string, user_id string, trx_at_utc timestamp, amount double, currency string, merchant_country string,"
+    " merchant_lat double, merchant_lon double, arrival_date date, batch_id long"
+)
+
+COUNTS_SCHEMA = (
+    "window_start timestamp, merchant_country string, arrival_date date, late boolean, payments long,"
+    " newest timestamp, batch_id long"
 )
 
 TRAVEL_COLUMNS = [
@@ -45,7 +54,7 @@ TRAVEL_COLUMNS = [
 ]
 
 
-def read_payment_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+def read_payment_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw payment log landing in ``landing`` as a stream, with its declared schema."""
     reader = spark.readStream.schema(CARD_PAYMENTS)
     if files_per_batch:
@@ -53,60 +62,58 @@ def read_payment_stream(spark: SparkSession, landing: str, files_per_batch: int
     return reader.parquet(landing)
 
 
-def _overwrite_partition(df: DataFrame, path: str, column: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-def screen_arrivals(spark: SparkSession, batch: DataFrame, state_dir: str) -> None:
-    """Screen one micro-batch against the stored history; one arrival date at a time.
+def screen_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Add one micro-batch to the history and screen the load dates it concerns.
 
-    For an arrival date ``d`` the candidates are the history rows that
-    arrived before ``d`` and the rows of ``d`` itself.  Only users present in
-    ``d`` are read, and only from their earliest new payment on, plus one
-    carried row just before it.  Results and history are written to the
-    partition of ``d``, so a replayed batch rewrites the same rows.
+    These are its own dates and any later ones already screened, which happens
+    only if files come out of order.  A date is screened from all of its stored
+    rows, whichever micro-batch brought them, so its results are always whole.
+    A replayed micro-batch writes the same partitions again.
     """
     history_path = f"{state_dir}/history"
-    out_path = f"{state_dir}/alerts"
-    rows = batch.where(F.col("user_id").isNotNull()).withColumn("arrival_date", F.to_date("_loaded_at"))
-    dates = [r[0] for r in rows.select("arrival_date").distinct().orderBy("arrival_date").collect()]
-    cols = staging.STAGED_PAYMENT_COLUMNS
-    for d in dates:
-        new = staging.stage_transactions(rows.where(F.col("arrival_date") == F.lit(d))) \
-            .select(*cols).withColumn("_new", F.lit(True))
-        starts = new.groupBy("user_id").agg(F.min("trx_at_utc").alias("_t0"))
-        if path_exists(spark, history_path):
-            history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path) \
-                .where(F.col("arrival_date") < F.lit(d))
-            seen = history.select(*cols).join(starts, "user_id")
-            tail = seen.where(F.col("trx_at_utc") >= F.col("_t0")).select(*cols)
-            order = F.struct(*[F.col(c) for c in movement.order_columns(history.select(*cols))])
-            carry = (
-                seen.where(F.col("trx_at_utc") < F.col("_t0"))
-                .groupBy("user_id")
-                .agg(F.max_by(F.struct(*cols), order).alias("_r"))
-                .select("_r.*")
-            )
-            old = tail.unionByName(carry).withColumn("_new", F.lit(False))
-            candidates = old.unionByName(new)
-        else:
-            candidates = new
-        # A redelivered exact copy follows its stored twin: earlier arrivals sort first.
-        moves = movement.with_movement(movement.with_previous(candidates, tie_break=("_new",)))
-        alerts = moves.where(F.col("_new")).select(
-            "trx_id", "user_id", "trx_at_utc", F.lit(d).alias("arrival_date"), "prev_trx_at",
-            "time_diff_minutes", "distance_km", "speed_kmh",
-            rules.impossible_travel("speed_kmh").alias("is_impossible_travel"),
-        )
-        _overwrite_partition(alerts, out_path, "arrival_date")
-        _overwrite_partition(new.drop("_new").withColumn("arrival_date", F.lit(d)), history_path, "arrival_date")
+    arrived = batch.where(F.col("user_id").isNotNull()).withColumn("arrival_date", F.to_date("_loaded_at"))
+    staged = staging.stage_transactions(arrived, keep=("arrival_date",)).select(*HISTORY_COLUMNS)
+    _overwrite_partitions(staged.withColumn("batch_id", F.lit(batch_id)), history_path, "arrival_date", "batch_id")
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    days = history.select("arrival_date", "batch_id").distinct().collect()
+    first = min((r.arrival_date for r in days if r.batch_id == batch_id), default=None)
+    for day in sorted({r.arrival_date for r in days if first and r.arrival_date >= first}):
+        _overwrite_partitions(screen_date(history, day), f"{state_dir}/alerts", "arrival_date")
+
+
+def screen_date(history: DataFrame, day: dt.date) -> DataFrame:
+    """The rows of one load date with the movement since each user's previous payment.
+
+    Of the users' earlier loads, only the payments from the earliest new one on are
+    compared, and the last one before it.
+    """
+    new = history.where(F.col("arrival_date") == F.lit(day))
+    starts = new.groupBy("user_id").agg(F.min("trx_at_utc").alias("_t0"))
+    seen = history.where(F.col("arrival_date") < F.lit(day)).join(starts, "user_id")
+    order = F.struct(*movement.order_columns(history), "arrival_date")
+    last = (
+        seen.where(F.col("trx_at_utc") < F.col("_t0"))
+        .groupBy("user_id").agg(F.max_by(F.struct(*HISTORY_COLUMNS), order).alias("_last")).select("_last.*")
+    )
+    rows = new.select(*HISTORY_COLUMNS).unionByName(last).unionByName(
+        seen.where(F.col("trx_at_utc") >= F.col("_t0")).select(*HISTORY_COLUMNS)
+    )
+    # A redelivered exact copy follows its stored twin: earlier arrivals sort first.
+    moves = movement.with_movement(movement.with_previous(rows, tie_break=("arrival_date",)))
+    return moves.where(F.col("arrival_date") == F.lit(day)).select(
+        *TRAVEL_COLUMNS[:-1], rules.impossible_travel("speed_kmh").alias("is_impossible_travel")
+    )
 
 
 def start_travel_screen(stream: DataFrame, state_dir: str, checkpoint: str) -> StreamingQuery:
     """Run the travel screen over the available files; results go to ``state_dir/alerts``."""
     spark = stream.sparkSession
     return (
-        stream.writeStream.foreachBatch(lambda batch, _id: screen_arrivals(spark, batch, state_dir))
+        stream.writeStream.foreachBatch(lambda batch, batch_id: screen_arrivals(spark, batch, batch_id, state_dir))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -142,28 +149,29 @@ def _batch_groups(batch: DataFrame, watermark_before) -> DataFrame:
 def count_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Count one micro-batch into partition ``batch_id`` of ``out``.
 
-    The newest payment time of earlier batches is read back from ``out`` (one
-    small row per group), so the watermark survives restarts.  Arrival dates
-    inside one micro-batch are taken in order, each seeing the dates before it.
-    A replayed batch overwrites its own partition: nothing is counted twice.
+    The watermark of a load date comes from the dates before it, so rows of one
+    date share it, in however many micro-batches they land; load dates land in
+    order.  The newest payment time of each date is read back from ``out`` (one
+    small row per group), so the watermark survives restarts.  A replayed batch
+    overwrites its own partition: nothing is counted twice.
     """
     spark = batch.sparkSession
-    prior = None
+    tops = batch.groupBy(F.to_date("_loaded_at").alias("arrival_date")).agg(F.max(parse_utc("trx_at")).alias("newest"))
     if path_exists(spark, out):
-        prior = spark.read.parquet(out).where(F.col("batch_id") < batch_id).agg(F.max("newest")).first()[0]
-    arrival = F.to_date("_loaded_at")
-    tops = (
-        batch.withColumn("t", parse_utc("trx_at")).where(F.col("t").isNotNull())
-        .groupBy(arrival.alias("d")).agg(F.max("t").alias("top")).orderBy("d").collect()
+        stored = spark.read.schema(COUNTS_SCHEMA).parquet(out).where(F.col("batch_id") < batch_id)
+        tops = tops.unionByName(stored.select("arrival_date", "newest"))
+    by_date = (
+        tops.where(F.col("newest").isNotNull())
+        .groupBy("arrival_date").agg(F.unix_seconds(F.max("newest")).alias("newest")).orderBy("arrival_date").collect()
     )
-    marks, newest = [], prior
-    for d, top in tops:
+    marks, newest = [], None
+    for day, top in by_date:
         if newest is not None:
-            marks += [F.lit(d), F.lit(newest)]
+            marks += [F.lit(day), F.timestamp_seconds(F.lit(newest))]
         newest = top if newest is None else max(newest, top)
     watermark_before = F.create_map(*marks) if marks else F.create_map().cast("map<date,timestamp>")
     groups = _batch_groups(batch, watermark_before).withColumn("batch_id", F.lit(batch_id))
-    _overwrite_partition(groups, out, "batch_id")
+    _overwrite_partitions(groups, out, "batch_id")
 
 
 def start_hourly_counts(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
@@ -187,7 +195,7 @@ def start_hourly_counts(stream: DataFrame, out: str, checkpoint: str) -> Streami
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
     """Payments per hour window and merchant country over all batches, late rows left out."""
     return (
-        spark.read.parquet(out).where(~F.col("late"))
+        spark.read.schema(COUNTS_SCHEMA).parquet(out).where(~F.col("late"))
         .groupBy("window_start", "merchant_country")
         .agg(F.sum("payments").cast("long").alias("payments"))
     )
@@ -196,22 +204,25 @@ def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
 def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
     """Rows dropped as late, per arrival date."""
     return (
-        spark.read.parquet(out).where(F.col("late"))
+        spark.read.schema(COUNTS_SCHEMA).parquet(out).where(F.col("late"))
         .groupBy("arrival_date").agg(F.sum("payments").cast("long").alias("dropped_rows"))
     )
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """First arrival of every non-NULL payment id; later deliveries are dropped."""
-    return stream.where(F.col("trx_id").isNotNull()).dropDuplicates(["trx_id"])
+def start_first_arrival(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep the first arrival within each micro-batch of every non-NULL payment id, one partition per batch id."""
 
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        _overwrite_partitions(loads.first_per_id(batch).withColumn("batch_id", F.lit(batch_id)), out, "batch_id")
 
-def start_first_arrival(stream: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Append first arrivals to a Parquet table; the file sink commits exactly once."""
     return (
-        first_arrivals(stream).writeStream.format("parquet")
-        .option("path", out)
+        stream.writeStream.foreachBatch(keep_first)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_first_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    """The first arrival of every payment id over all micro-batches; later deliveries are left out."""
+    return loads.first_per_id(spark.read.schema(CARD_PAYMENTS).parquet(out).drop("batch_id"))

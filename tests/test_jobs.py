@@ -62,6 +62,19 @@ def test_incremental_upsert_equals_rebuild(spark, loads_folder):
     assert spark.read.parquet(f"{root}/_applied").count() == 3
 
 
+def test_later_calls_take_new_loads(spark, loads_folder):
+    root = tempfile.mkdtemp(prefix="cardwatch-inc-")
+    raw, holders = tables.read_transactions(spark, loads_folder), tables.read_users(spark, loads_folder)
+    first = F.to_date("_loaded_at") == "2026-11-02"
+    # One payment of the first load lands only after the second call.
+    for seen in (first & (F.col("trx_id") != "a1"), F.to_date("_loaded_at") <= "2026-11-03", F.lit(True)):
+        fact = spark.read.parquet(jobs.apply_loads(spark, raw.where(seen), root, holders))
+    want = marts.fraud_alerts(staging.stage_transactions(checks.dedupe_payments(spark, loads_folder)),
+                              core.user_dimension(spark, loads_folder))
+    assert _rows(fact, ALERTS) == _rows(want, ALERTS)
+    assert spark.read.parquet(f"{root}/_applied").count() == 4
+
+
 def test_merged_payments_equal_latest_per_id(spark, loads_folder):
     root = tempfile.mkdtemp(prefix="cardwatch-merge-")
     got = jobs.merged_payments(spark, loads_folder, root)
@@ -82,6 +95,16 @@ def test_backfill_replaces_only_its_days(spark, loads_folder):
     assert day_two.where("trx_id = 'b2'").first()["time_diff_minutes"] == 24 * 60
 
 
+def test_backfill_clears_a_day_without_payments(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="cardwatch-backfill-"), "fact")
+    rows = [payment("a", "u1", "2026-11-01 09:00:00"), payment("b", "u1", "2026-11-02 09:00:00"), payment("c", "u1", "2026-11-03 09:00:00")]
+    days = [dt.date(2026, 11, d) for d in (1, 2, 3)]
+    jobs.backfill_alert_days(spark, write_tables(spark, rows), days[0], days[2], target)
+    got = jobs.backfill_alert_days(spark, write_tables(spark, rows[::2]), days[0], days[1], target)
+    assert [r["trx_id"] for r in got.collect()] == ["a"]
+    assert sorted(r["trx_id"] for r in spark.read.parquet(target).collect()) == ["a", "c"]
+
+
 def test_publish_gate_keeps_failed_fact_unserved(spark, sf_small):
     root = tempfile.mkdtemp(prefix="cardwatch-marts-")
     report = {r["mart_name"]: r for r in jobs.publish_checked_marts(spark, sf_small, root).collect()}
@@ -124,6 +147,8 @@ def test_csv_round_trip_keeps_every_value(spark):
         payment("x2", "u1", "2026-11-01 08:00:00", agent="line one\nline two " + "z" * 5000),
         payment("x3", "u1", "2026-11-01 07:00:00", agent=""),
         payment("x4", "u1", "2026-11-01 06:00:00", agent=None, point=None),
+        payment(" x6 ", "\tu1 ", "2026-11-01 05:30:00", agent="\\N", currency=" KRW"),
+        payment("x7", "u1", "2026-11-01 05:20:00", agent="\\\\N \\", country="kr "),
         payment("x5", "사용자", "2026-11-01 05:00:00", agent="한글 에이전트", card="0000000000000007"),
     ]
     folder = write_tables(spark, rows)
@@ -137,17 +162,31 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert [r["trx_id"] for r in back.collect()][0] == "x5"
 
 
-def test_planting_keeps_rows_and_is_caught(spark, sf_small):
-    raw = tables.read_transactions(spark, sf_small)
-    planted = jobs.plant_travel_cases(spark, sf_small, n=5, seed=3)
+@pytest.mark.parametrize("seed", [0, 1, 3])
+def test_planting_keeps_rows_and_all_are_caught(spark, sf_mid, seed):
+    raw = tables.read_transactions(spark, sf_mid)
+    planted = jobs.plant_travel_cases(spark, sf_mid, n=20, seed=seed).persist()
     assert planted.count() == raw.count()
     marked = planted.where("is_planted").collect()
-    assert 1 <= len(marked) <= 5
+    assert 15 <= len(marked) <= 20
     assert all(r["merchant_country"] == "US" and r["amount"] == 4999.99 for r in marked)
-    again = jobs.plant_travel_cases(spark, sf_small, n=5, seed=3).where("is_planted")
+    again = jobs.plant_travel_cases(spark, sf_mid, n=20, seed=seed).where("is_planted")
     assert _rows(again) == _rows(planted.where("is_planted"))
-    alerts = marts.fraud_alerts(staging.stage_transactions(planted.drop("is_planted")),
-                                core.user_dimension(spark, sf_small))
-    ids = [r["trx_id"] for r in marked]
-    caught = alerts.where(F.col("trx_id").isin(ids) & F.col("is_impossible_travel")).count()
-    assert caught >= 1
+    alerts = marts.fraud_alerts(staging.stage_transactions(planted.drop("is_planted")), core.user_dimension(spark, sf_mid))
+    times = [(r["user_id"], r["trx_at"]) for r in marked]
+    found = alerts.where((F.col("amount") == 4999.99) & (F.col("merchant_country") == "US")).collect()
+    found = [r for r in found if (r["user_id"], str(r["trx_at_utc"])) in times]
+    assert len(found) == len(marked)
+    # Without a distance, the anchor had no valid point.
+    assert all(r["is_impossible_travel"] for r in found if r["distance_km"] is not None)
+    planted.unpersist()
+
+
+def test_daily_model_run_counts_every_model(spark, loads_folder):
+    report = {r["model"]: (r["stored_as"], r["rows"], r["total"]) for r in jobs.daily_model_run(spark, loads_folder).collect()}
+    amounts = 3 * 10000.0 + 4000.0 + 12345.0 + 2 * 2000.0
+    assert report == {
+        "stg_card_transactions": ("view", 7, amounts), "stg_users": ("view", 3, None), "stg_exchange_rate": ("view", 0, None),
+        "int_trx_converted": ("none", 7, None), "int_trx_with_lag": ("none", 7, report["int_trx_with_lag"][2]),
+        "dim_users": ("table", 2, None), "fct_fraud_alerts": ("table", 7, amounts),
+    }
