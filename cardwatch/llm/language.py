@@ -127,7 +127,8 @@ def learn_languages(
         known.select("_lang", "_order").withColumn("_rank", F.row_number().over(ranks)).where(F.col("_rank") <= sample_rows)
         .groupBy("_lang").agg(F.max("_order").alias("_last"))
     )
-    sample = known.join(last, "_lang").where("_order <= _last").drop("_last")
+    # One row per language goes to all tasks, so the texts stay where they are.
+    sample = known.join(F.broadcast(last), "_lang").where("_order <= _last").drop("_last")
 
     def encode(batches):
         for batch in batches:
