@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cardwatch.llm.text import batch_chunks, gram_frequencies, use_small_batches
 
@@ -112,23 +111,20 @@ def learn_languages(
     docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
     families: dict[str, list[str]] | None = None, sample_rows: int = SAMPLE_ROWS,
 ) -> LanguageModel:
-    """A model learned from at most ``sample_rows`` documents of each language.
+    """A model learned from about ``sample_rows`` documents of each language, or all if there are fewer.
 
-    Rows without a language or without text are passed over.  From an empty table
-    comes a model that calls every text undetermined.
+    Documents are chosen by a hash of their key.  Rows without a key, a language or
+    text are passed over.  From an empty table comes a model that calls every text
+    undetermined.
     """
     use_small_batches(docs.sparkSession)
-    known = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(
-        F.col(lang).alias("_lang"), F.xxhash64(F.col(key)).alias("_order"), F.col(text).alias("_text")
-    )
-    # Two passes, so that ranking moves no texts; Spark cuts each partition's ranks before the shuffle.
-    ranks = Window.partitionBy("_lang").orderBy("_order")
-    last = (
-        known.select("_lang", "_order").withColumn("_rank", F.row_number().over(ranks)).where(F.col("_rank") <= sample_rows)
-        .groupBy("_lang").agg(F.max("_order").alias("_last"))
+    known = docs.where(F.col(key).isNotNull() & F.col(lang).isNotNull() & (F.length(text) > 0)).select(
+        F.col(lang).alias("_lang"), F.xxhash64(F.col(key)).alias("_hash"), F.col(text).alias("_text")
     )
     # One row per language goes to all tasks, so the texts stay where they are.
-    sample = known.join(F.broadcast(last), "_lang").where("_order <= _last").drop("_last")
+    shares = known.groupBy("_lang").agg((F.lit(float(sample_rows)) / F.count(F.lit(1))).alias("_share"))
+    place = F.shiftrightunsigned("_hash", 11) / F.lit(float(1 << 53))
+    sample = known.join(F.broadcast(shares), "_lang").where(place < F.col("_share"))
 
     def encode(batches):
         for batch in batches:
