@@ -1,12 +1,16 @@
 """Licences in documents, found by digests of canonical text.
 
 Known licence texts and notices are reduced to a canonical form -- no case, no
-punctuation, no copyright lines, one spelling -- and digested.  A document is
+punctuation, no copyright statements, one spelling -- and digested.  A document is
 looked up as a whole, and each of its lines as a notice, by equal digests.
 """
 
 from __future__ import annotations
 
+import json
+from importlib.resources import files
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,44 +51,36 @@ NOTICES = {
     "all-rights-reserved": ["All rights reserved."],
 }
 
-# Whole licence texts.
-TEXTS = {
-    "MIT": """MIT License
-
-Copyright (c) <year> <copyright holders>
-
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "ISC": """ISC License
-
-Copyright <year> <owner>
-
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE.""",
-}
-
-COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b(?!\s+(?:notice|holder|owner))|\(c\)|©)[^\n]*$"
+# Whole licence texts by name: for heading, body and the like, the wordings in use; an empty one may be left out.
+WORDINGS: dict[str, list[list[str]]] = json.loads(files(__package__).joinpath("license_texts.json").read_text(encoding="utf-8"))
+# Each licence in its first wording.
+TEXTS = {name: "\n\n".join(part[0] for part in parts) for name, parts in WORDINGS.items()}
+
+# Words with which a licence goes on after a copyright statement.
+OPENINGS = (
+    r"(?:permission (?:is |to use)|redistribution and use|everyone is permitted|(?:licen[cs]ed|released|distributed) under"
+    r"|this (?:work|file|program|library|software) is (?:free|licen[cs]ed|released|distributed|provided))"
+)
+# Words after "copyright" or "(c)" in running text, where no holder is named.
+NO_HOLDER = (
+    r"(?:notice|holder|owner|statement|permission|licen[cs]e|law|line|interest|disclaimer|doctrine|treat|patent|resulting"
+    r"|the (?:software|library|program|work)|(?:also|and|are|as|if|in|is|like|of|on|or|that|those|to)\b)"
+)
+NO_NAME = r"(?:representations|(?:a|all|an|any|each|for|if|in|such|the|to|under|you|your)\b(?! (?:author|contributor|copyright)))"
+# A statement at the start of a line takes the line, or what stands before the licence's first words.
+# Within a line only a statement with a year right before these words counts.
+COPYRIGHT = (
+    r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b(?![^\p{L}\p{N}]+" + NO_HOLDER + r")|\(c\)(?!\s*" + NO_NAME + r")|©)"
+    r"(?:[^\n]{0,300}?(?=\b" + OPENINGS + r")|[^\n]*$)"
+    r"|(?:\bcopyright\s*(?:\(c\)|©)?|\(c\)|©)[^\p{L}\p{N}\n]*(?:\d\d|year|yyyy)[^\n]{0,300}?(?=\b" + OPENINGS + ")"
+)
+# Where licences name the parties that they protect.
+PARTIES = r"\b(neither the name of|software is provided by|in no event shall) .{1,200}? (nor the names|as is|be liable)\b"
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words of each line with one space around them, without copyright lines; null stays null."""
-    plain = F.regexp_replace(text, COPYRIGHT_LINE, " ")
+    """Lower-case words of each line with one space around them, without copyright statements; null stays null."""
+    plain = F.regexp_replace(text, COPYRIGHT, " ")
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
     respelled = plain
     for other, word in SPELLINGS.items():
@@ -96,9 +92,22 @@ def canonical(text: Column) -> Column:
 def digest(plain: Column) -> Column:
     """The SHA-256 of a canonical text as a whole; null for a text without words."""
     joined = F.trim(F.regexp_replace(plain, r" *\n[ \n]*", " "))
+    joined = F.when(F.contains(joined, F.lit("software is provided by")), F.regexp_replace(joined, PARTIES, "$1 $2")).otherwise(joined)
     return F.when(F.length(joined) > 0, F.sha2(joined, 256))
 
 
+def _known_digests(spark: SparkSession, wordings: list[tuple[str, list[list[str]]]]) -> DataFrame:
+    """``text_digest`` and ``license`` for every way to put a text together from the wordings of its parts."""
+    listed = pa.table({"license": [n for n, _ in wordings], "parts": pa.array([p for _, p in wordings], pa.list_(pa.list_(pa.string())))})
+    plain = F.transform("parts", lambda part: F.transform(part, canonical))
+    joined = F.aggregate(
+        plain, F.array(F.lit("")),
+        lambda done, part: F.flatten(F.transform(done, lambda a: F.transform(part, lambda b: F.concat(a, F.lit("\n"), b)))),
+    )
+    texts = spark.createDataFrame(listed).select("license", F.explode(F.transform(joined, digest)).alias("text_digest"))
+    return texts.where("text_digest IS NOT NULL").groupBy("text_digest").agg(F.min("license").alias("license"))
+
+
 def find_licenses(
     docs: DataFrame, texts: dict[str, str] | None = None, notices: dict[str, list[str]] | None = None,
     key: str = "doc_id", text: str = "text",
@@ -108,19 +117,15 @@ def find_licenses(
     Returns one row per row of ``docs``: ``key``, ``text_digest`` (of the canonical text),
     ``license`` (of a text that is a known licence or notice as a whole, else null) and
     ``noted_licenses``, the names of the notices that stand on a line of their own.
-    Null and blank texts, and texts of nothing but copyright lines, have no digest
+    Null and blank texts, and texts of nothing but copyright statements, have no digest
     and no licence.  Repeated rows are looked up each; other columns are not looked at.
 
     The known licences are arguments of the call and so few that they are sent to all
     tasks; no document moves.
     """
-    texts, notices = TEXTS if texts is None else texts, NOTICES if notices is None else notices
-    listed = [(name, t) for name, t in texts.items()] + [(name, t) for name, some in notices.items() for t in some]
-    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(t).alias("known")) for name, t in listed])
-    known = (
-        docs.sparkSession.range(1).select(F.inline(rows))
-        .groupBy(digest(canonical(F.col("known"))).alias("text_digest")).agg(F.min("license").alias("license"))
-    )
+    notices = NOTICES if notices is None else notices
+    wordings = WORDINGS if texts is None else {name: [[t]] for name, t in texts.items()}
+    known = _known_digests(docs.sparkSession, [*wordings.items(), *[(name, [some]) for name, some in notices.items()]])
     longest = 2 * max([len(t) for some in notices.values() for t in some], default=0)
     plain = docs.select(F.col(key).alias("_id"), canonical(F.col(text)).alias("_plain"))
     lines = F.filter(F.split("_plain", "\n"), lambda line: F.length(line).between(1, longest))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from cardwatch.llm.licenses import TEXTS, find_licenses
+import re
+import textwrap
+
+from cardwatch.llm.licenses import TEXTS, WORDINGS, find_licenses
 
 
 def test_spellings_case_and_copyright_lines_do_not_matter(spark):
@@ -24,3 +27,22 @@ def test_spellings_case_and_copyright_lines_do_not_matter(spark):
     ]
     assert [g for g in got if g[0] >= 7] == [(7, None, []), (8, None, []), (9, None, []), (9, None, []), (10, None, ["all-rights-reserved"])]
     assert find_licenses(docs.where("false")).count() == 0
+
+
+def licenses(spark, texts: list[str]) -> list[str | None]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.license for r in find_licenses(docs).orderBy("doc_id").collect()]
+
+
+def test_whole_licences_with_and_without_headings_and_however_wrapped(spark):
+    names = sorted(TEXTS)
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} < set(names)
+    bare = ["\n\n".join(part[0] for part in WORDINGS[n][1:]) for n in names]
+    paragraphs = ["\n\n".join(" ".join(p.split()) for p in re.split(r"\n\s*\n", TEXTS[n])) for n in names]
+    narrow = ["\n\n".join(textwrap.fill(p, 100) for p in t.split("\n\n")) for t in paragraphs]
+    for texts in ([TEXTS[n] for n in names], bare, paragraphs, narrow):
+        assert licenses(spark, texts) == names
+    mit = TEXTS["MIT"].removeprefix("MIT License")
+    # The holders are made up for the test.
+    bsd = TEXTS["BSD-3-Clause"].replace("name of the copyright holder", "name of Example Inc.").replace("<copyright holders>", "Example Inc.")
+    assert licenses(spark, [mit, "The MIT License (MIT)" + mit, bsd, TEXTS["GPL-3.0"] + " One more term."]) == ["MIT", "MIT", "BSD-3-Clause", None]
