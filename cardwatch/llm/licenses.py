@@ -67,10 +67,16 @@ NO_HOLDER = (
     r"|the (?:software|library|program|work)|(?:also|and|are|as|if|in|is|like|of|on|or|that|those|to)\b)"
 )
 NO_NAME = r"(?:representations|(?:a|all|an|any|each|for|if|in|such|the|to|under|you|your)\b(?! (?:author|contributor|copyright)))"
+# Statements in the licences of the Free Software Foundation, which may go on in the next line: its own, and the one to fill in.
+FOUNDATION = (
+    r"(?:^[^\p{L}\p{N}\n]*|\b)copyright\s+\(c\)\s+(?:[\d,\s]+free\s+software\s+foundation,\s+inc\b[.,]*"
+    r"(?:\s+(?:51\s+franklin|59\s+temple|675\s+mass)\b[^<>]{1,80}?\busa\b)?(?:\s+<https?://(?:www\.)?(?:fsf|gnu)\.org/>)?"
+    r"|(?:19yy|<year>)\s+<name\s+of\s+author>)"
+)
 # A statement at the start of a line takes the line, or what stands before the licence's first words.
 # Within a line only a statement with a year right before these words counts.
 COPYRIGHT = (
-    r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\b(?![^\p{L}\p{N}]+" + NO_HOLDER + r")|\(c\)(?!\s*" + NO_NAME + r")|©)"
+    r"(?im)" + FOUNDATION + r"|^[^\p{L}\p{N}\n]*(?:copyright\b(?![^\p{L}\p{N}]+" + NO_HOLDER + r")|\(c\)(?!\s*" + NO_NAME + r")|©)"
     r"(?:[^\n]{0,300}?(?=\b" + OPENINGS + r")|[^\n]*$)"
     r"|(?:\bcopyright\s*(?:\(c\)|©)?|\(c\)|©)[^\p{L}\p{N}\n]*(?:\d\d|year|yyyy)[^\n]{0,300}?(?=\b" + OPENINGS + ")"
 )
