@@ -8,6 +8,7 @@ looked up as a whole, and each of its lines as a notice, by equal digests.
 from __future__ import annotations
 
 import json
+import re
 from importlib.resources import files
 
 import pyarrow as pa
@@ -56,10 +57,13 @@ WORDINGS: dict[str, list[list[str]]] = json.loads(files(__package__).joinpath("l
 # Each licence in its first wording.
 TEXTS = {name: "\n\n".join(part[0] for part in parts) for name, parts in WORDINGS.items()}
 
+# The first three words of every heading and body.
+FIRST_WORDS = sorted({r"\W+".join(re.findall(r"\w+", t.lower())[:3]) for parts in WORDINGS.values() for part in parts for t in part} - {""})
 # Words with which a licence goes on after a copyright statement.
 OPENINGS = (
     r"(?:permission (?:is |to use)|redistribution and use|everyone is permitted|(?:licen[cs]ed|released|distributed) under"
-    r"|this (?:work|file|program|library|software) is (?:free|licen[cs]ed|released|distributed|provided))"
+    r"|this (?:work|file|program|library|software) is (?:free|licen[cs]ed|released|distributed|provided)|"
+    + "|".join(w for w in FIRST_WORDS if not w.startswith("copyright")) + ")"
 )
 # Words after "copyright" or "(c)" in running text, where no holder is named.
 NO_HOLDER = (

@@ -46,3 +46,14 @@ def test_whole_licences_with_and_without_headings_and_however_wrapped(spark):
     # The holders are made up for the test.
     bsd = TEXTS["BSD-3-Clause"].replace("name of the copyright holder", "name of Example Inc.").replace("<copyright holders>", "Example Inc.")
     assert licenses(spark, [mit, "The MIT License (MIT)" + mit, bsd, TEXTS["GPL-3.0"] + " One more term."]) == ["MIT", "MIT", "BSD-3-Clause", None]
+
+
+def test_licences_stored_as_one_line(spark):
+    names = sorted(TEXTS)
+    # The holder is made up for the test.
+    owned = "Copyright (c) 2019, 2020 Example Person <person@example.org>. All rights reserved. "
+    whole = [" ".join(TEXTS[n].split()) for n in names]
+    bare = [" ".join("\n\n".join(part[0] for part in WORDINGS[n][1:]).split()) for n in names]
+    for texts in (whole, [owned + t for t in whole], [owned + t for t in bare]):
+        assert licenses(spark, texts) == names
+    assert licenses(spark, [owned, owned + "Some other text."]) == [None, None]
