@@ -24,12 +24,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each SimHash group, the one with the smallest id.
+    """One row of each SimHash group, the one with the smallest id.
 
-    Rows that repeat an id are one document and stay together; rows without an id stay.
+    Every row counts by itself, also where rows repeat an id; a row without an id
+    is kept only if no row of its group has one.
     """
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Numbers are written down, so that they stay the same in both uses.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.monotonically_increasing_id().alias("number"))
+    rows = materialized(rows, "numbered-documents")
+    order = F.struct(F.col("row.doc_id").isNull().alias("missing"), F.col("row.doc_id").alias("id"), "number")
+    found = near_duplicates(rows.select(order.alias("place"), F.col("row.text").alias("text")), key="place")
+    dropped = found.where("place.number <> component_id.number").select("place.number")
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
