@@ -24,8 +24,6 @@ from cardwatch.session import materialized
 SCALE = 1024
 # Vectors in a shard, in a leaf of its tree and in a block of queries.
 SHARD_ROWS, LEAF_ROWS, QUERY_ROWS = 16_384, 256, 512
-# Whole components are kept within this size, so that sums of products fit 64 bits.
-LARGEST = 2.0**27
 
 
 @dataclass
@@ -61,7 +59,7 @@ class Tree:
                 first[2 * node + 2], last[2 * node + 2] = middle, last[node]
         return cls(ids[order], rows[order], first, last, low, high)
 
-    def search(self, own: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def search(self, own: np.ndarray, queries: np.ndarray, k: int, least: list[float]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each query up to ``k`` ids and scores of at least ``least``, ties to smaller ids."""
         # Doubles hold the sums exactly unless components are huge; whole numbers then take over.
         size = max(np.abs(self.rows).max(initial=0), np.abs(queries).max(initial=0))
@@ -73,7 +71,7 @@ class Tree:
         if not exact:
             bounds += np.abs(queries) @ np.maximum(np.abs(self.high), np.abs(self.low)).T * 1e-9
         found = []
-        for query, self_id, bound, reach in zip(asked, own, bounds, least.tolist(), strict=True):
+        for query, self_id, bound, reach in zip(asked, own, bounds, least, strict=True):
             ids, scores = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
             heap = [(-bound[0], 0)]
             while heap and -heap[0][0] >= reach:
@@ -98,7 +96,7 @@ class Tree:
 
 
 def _whole(column: pa.Array, dims: int) -> np.ndarray:
-    return np.clip(np.floor(as_matrix(column, dims) * SCALE), -LARGEST, LARGEST)
+    return np.floor(as_matrix(column, dims) * SCALE)
 
 
 def top_matches(table: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -110,9 +108,9 @@ def top_matches(table: DataFrame, queries: DataFrame, k: int = 10, key: str = "v
     where the table has fewer.
 
     Keys are whole numbers.  Vectors that are null, empty or hold null or non-finite
-    components take no part; shorter vectors are filled with zeros; components
-    beyond 131,072 in size count as that.  Of queries that repeat a key only the
-    smallest vector counts, while rows of ``table`` that repeat a key are found each.
+    components take no part; shorter vectors are filled with zeros.  Components so
+    large that a score might not fit 64 bits raise a ValueError.  Of queries that repeat a
+    key only the smallest vector counts, while rows of ``table`` that repeat a key are found each.
     Empty tables give an empty result; other columns are not looked at.
     """
     rows = table.where(finite(vector)).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
@@ -120,14 +118,19 @@ def top_matches(table: DataFrame, queries: DataFrame, k: int = 10, key: str = "v
         queries.where(finite(vector)).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
         .groupBy("id").agg(F.min("vector").alias("vector"))
     )
-    count, dims = rows.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    query_count, query_dims = asked.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
+    largest = F.max(F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double"))
+    count, dims, size = rows.agg(F.count(F.lit(1)), F.max(F.size("vector")), largest).first()
+    query_count, query_dims, query_size = asked.agg(F.count(F.lit(1)), F.max(F.size("vector")), largest).first()
     dims = max(dims or 1, query_dims or 1)
+    size, query_size = (size or 0.0) * SCALE + 1, (query_size or 0.0) * SCALE + 1
+    if max(size * query_size * dims, size, query_size) >= 2.0**63:
+        raise ValueError(f"components up to {max(size, query_size) / SCALE:.6g} in size are too large for scores of 64 bits")
+    whole = np.int32 if max(size, query_size) < 2.0**31 else np.int64
     shards, blocks = max(1, math.ceil(count / SHARD_ROWS)), max(1, math.ceil(query_count / QUERY_ROWS))
 
     def pack(pdf: pa.Table) -> pa.Table:
         """All vectors of a group as whole numbers in one row."""
-        data = _whole(pdf.column("vector"), dims).astype(np.int32)
+        data = _whole(pdf.column("vector"), dims).astype(whole)
         ids = pdf.column("id").to_numpy()
         return pa.table({"part": pdf.column("part").slice(0, 1), "ids": [ids.tobytes()], "data": [data.tobytes()]})
 
@@ -144,14 +147,13 @@ def top_matches(table: DataFrame, queries: DataFrame, k: int = 10, key: str = "v
         for batch in batches:
             for row in batch.to_pylist():
                 if row["shard"] != shard:
-                    data = np.frombuffer(row["rows"], dtype=np.int32).reshape(-1, dims).astype(np.float64)
+                    data = np.frombuffer(row["rows"], dtype=whole).reshape(-1, dims).astype(np.float64)
                     tree, shard = Tree.build(np.frombuffer(row["row_ids"], dtype=np.int64), data), row["shard"]
                 own = np.frombuffer(row["ids"], dtype=np.int64)
-                data = np.frombuffer(row["data"], dtype=np.int32).reshape(-1, dims).astype(np.float64)
-                reach = np.full(len(own), -np.inf)
-                if row["reach"]:
-                    known = {r["query_id"]: r["score"] for r in row["reach"]}
-                    reach = np.array([known.get(i, -np.inf) for i in own.tolist()])
+                data = np.frombuffer(row["data"], dtype=whole).reshape(-1, dims).astype(np.float64)
+                # Whole numbers, which doubles would round where scores are huge.
+                known = {r["query_id"]: r["score"] for r in row["reach"] or []}
+                reach = [known.get(i, -math.inf) for i in own.tolist()]
                 found = tree.search(own, data, k, reach)
                 sizes = [len(ids) for ids, _ in found]
                 yield pa.RecordBatch.from_arrays(

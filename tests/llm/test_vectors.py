@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from cardwatch.llm.embedding_dedup import linked_vectors
 from cardwatch.llm.topk import top_matches
@@ -63,3 +64,15 @@ def test_few_and_no_vectors(spark):
     assert top_matches(few, few.where("vec_id = 0")).count() == 3
     assert top_matches(vectors.where("false"), few).count() == 0
     assert top_matches(few, vectors.where("false")).count() == 0
+
+
+def test_large_components_count_in_full(spark):
+    rows = [(0, [1.0, 0.0]), (1, [200_000.0, 0.0]), (2, [300_000.0, 1.0]), (3, [5_000_000.0, -1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = top_matches(vectors, vectors.where("vec_id < 2"), k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [
+        (q, k, int(rows[q][1][0] * rows[k][1][0]) << 20) for q, k in [(0, 3), (0, 2), (0, 1), (1, 3), (1, 2), (1, 0)]
+    ]
+    huge = spark.createDataFrame([(0, [1e12]), (1, [1e12])], "vec_id long, embedding array<double>")
+    with pytest.raises(ValueError, match="too large"):
+        top_matches(huge, huge)
