@@ -8,6 +8,7 @@ over its tokens is the chance with which each of its documents is drawn.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,8 +28,9 @@ DIMENSIONS = ["source", "lang", "topic"]
 KEEP = 0.6
 # Targets are shares to this power, made to sum to one: below 1, small groups gain.
 EVENNESS = 0.7
-ROUNDS = 8
+# Weights have settled when none changes by this share in a round; far more rounds than that takes are a fault.
 TOLERANCE = 0.01
+MOST_ROUNDS = 500
 
 
 def topic_of(text: str, topics: dict[str, str]) -> Column:
@@ -53,14 +55,15 @@ def evened_targets(cells: DataFrame, dimensions: list[str], evenness: float = EV
 
 
 def raked_cells(
-    cells: DataFrame, targets: DataFrame, dimensions: list[str], keep: float = KEEP, rounds: int = ROUNDS
+    cells: DataFrame, targets: DataFrame, dimensions: list[str], keep: float = KEEP, rounds: int = MOST_ROUNDS
 ) -> DataFrame:
     """``cells`` with ``chance``, the share of each cell's tokens to draw.
 
     ``cells`` has one row of ``tokens`` per combination of ``dimensions`` (no nulls).
     The shares of ``targets`` are taken in proportion within each dimension; a
     value without a target is not drawn.  Where a target is more than there is, all
-    of it is drawn.  Rounds end when all weights change by less than one percent.
+    of it is drawn.  Rounds end when all weights change by less than one percent; a
+    warning tells the largest change if that takes more than ``rounds``.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     sums = targets.groupBy("dimension").agg(F.sum("share").alias("_all"))
@@ -69,6 +72,7 @@ def raked_cells(
         "mixing-goals",
     )
     current = materialized(cells.withColumn("weight", F.col("tokens") * F.lit(float(keep))), "mixing")
+    moved = None
     for _ in range(rounds):
         scaled = current.withColumn("_before", F.col("weight"))
         for name in dimensions:
@@ -85,6 +89,8 @@ def raked_cells(
         current = current.drop("_before")
         if (moved or 0) < TOLERANCE:
             break
+    else:
+        warnings.warn(f"weights still change by up to {moved or 0:.1%} after {rounds} rounds of mixing", RuntimeWarning, stacklevel=2)
     return current.withColumn("chance", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(F.lit(float(keep))))
 
 

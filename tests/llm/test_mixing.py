@@ -21,6 +21,19 @@ def test_raked_cells_meet_all_targets(spark):
     assert all(0 <= r.chance <= 1 for r in rows)
 
 
+def test_correlated_cells_are_fitted_until_they_settle(spark):
+    cells = [("a", "x", "p", 100_000), ("a", "y", "p", 6_000), ("b", "x", "p", 6_000), ("b", "y", "p", 100_000)]
+    table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
+    shares = {("source", "a"): 0.55, ("source", "b"): 0.45, ("lang", "x"): 0.45, ("lang", "y"): 0.55, ("topic", "p"): 1.0}
+    targets = spark.createDataFrame([(*k, v) for k, v in shares.items()], "dimension string, value string, share double")
+    rows = raked_cells(table, targets, DIMENSIONS, keep=0.2).collect()
+    for (name, value), share in shares.items():
+        met = sum(r.chance * r.tokens for r in rows if r[name] == value)
+        assert met == pytest.approx(0.2 * 212_000 * share, rel=0.005)
+    with pytest.warns(RuntimeWarning, match="still change"):
+        raked_cells(table, targets, DIMENSIONS, keep=0.2, rounds=1)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "a b", None, None), (1, None, "s", "en"), (1, "", "s", "en"), (2, "licensed under x", "s", None), (2, "licensed under x", "s", None)]
     docs = spark.createDataFrame([(*r, "x", 7) for r in rows], "doc_id long, text string, source string, lang string, tokens string, draw int")
