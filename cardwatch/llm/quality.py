@@ -19,6 +19,8 @@ PASSAGE_BYTES = 600
 DIMS = 256
 HIDDEN = 24
 SAMPLE_ROWS = 8_000
+# Text to learn from; its encoded passages take 1.7 times as much memory in one process.
+SAMPLE_BYTES = 100_000_000
 
 
 def passages(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,10 +105,13 @@ class AttentionModel:
 
 def learn_quality(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-    sample_rows: int = SAMPLE_ROWS,
+    sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES,
 ) -> AttentionModel:
     """A model learned from at most ``sample_rows`` of the documents that ``labels`` marks 0 or 1.
 
+    Their texts have at most ``sample_bytes`` together: where documents are long, fewer
+    are learned from, each as a whole.
+
     Without both labels among them, every text gets one score: the smoothed share
     of label 1, or an even chance if there are no labelled documents.
     """
@@ -119,7 +124,7 @@ def learn_quality(
                 parts = [rows[a:b].tobytes() for a, b in zip(firsts, firsts[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary()), pa.array(marks, pa.int32())], ["bag", "label"])
 
-    sample = labelled_sample(docs, labels.withColumn(label, F.col(label).cast("int")), key, text, label, sample_rows)
+    sample = labelled_sample(docs, labels.withColumn(label, F.col(label).cast("int")), key, text, label, sample_rows, sample_bytes)
     found = sorted(sample.mapInArrow(encode, "bag binary, label int").collect())
     marks = np.array([r.label for r in found], dtype=float)
     model = AttentionModel(float((marks.sum() + 1) / (len(marks) + 2)))

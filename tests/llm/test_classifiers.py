@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from cardwatch.llm import jobs
+from cardwatch.llm.labelled import labelled_sample
 from cardwatch.llm.language import learn_languages, predict_languages
 from cardwatch.llm.quality import good_documents, learn_quality, score_quality
 from cardwatch.llm.toxicity import learn_toxicity, score_toxicity
@@ -56,3 +57,12 @@ def test_odd_rows(spark):
     assert found == ["en", "und", "und", "und", "en", "en", "und"]
     none = predict_languages(docs, learn_languages(docs.where("false"))).collect()
     assert {r.lang_pred for r in none} == {"und"}
+
+
+def test_sample_is_bounded_by_text_size_without_cutting_texts(spark):
+    docs = spark.createDataFrame([(i, "é" * 500 * (1 + i % 3)) for i in range(60)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality")
+    texts = [r["_text"] for r in labelled_sample(docs, labels, "doc_id", "text", "quality", 50, 20_000).collect()]
+    assert 17_000 < sum(len(t.encode()) for t in texts) <= 20_000
+    assert {len(t) for t in texts} <= {500, 1000, 1500}
+    assert labelled_sample(docs, labels, "doc_id", "text", "quality", 50, 10**9).count() == 50
