@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions import rules
 from cardwatch.functions.geo import distance_km
 from cardwatch.functions.times import parse_utc
+from cardwatch.session import materialized
 
 # The planted payment: where, in which currency and for how much.
 PLANTED_COUNTRY = "US"
@@ -27,7 +28,7 @@ PLANTED_CURRENCY = "USD"
 PLANTED_AMOUNT = 4999.99
 PLANTED_LAT = 40.7128
 PLANTED_LON = -74.0060
-# Rows looked at for each anchor needed.
+# Rows looked at first for each anchor needed.
 SPARE_ANCHORS = 10
 PLANTED_AGENT = "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 planted-case"
 
@@ -54,19 +55,24 @@ def plant_travel_cases(raw: DataFrame, n: int = 5, seed: int = 0, minutes: int =
     picked = valid.withColumn("_h", F.xxhash64(F.lit(seed), F.to_json("_key")))
     planted_at = F.col("_at") + F.make_dt_interval(mins=F.lit(minutes))
     away = distance_km("merchant_lat", "merchant_lon", F.lit(PLANTED_LAT), F.lit(PLANTED_LON))
-    likely = F.broadcast(
-        picked.where(F.coalesce(away > rules.MAX_KMH * minutes / 60, F.lit(True)))
-        .orderBy("_h").limit(SPARE_ANCHORS * (n + 1)).select(
-            F.col("_key").alias("_akey"), F.col("_h"), F.col("user_id").alias("_auser"),
-            F.col("_t").alias("_at"), F.col("user_agent").alias("_aagent"),
-        )
-    )
-    busy = (
-        valid.join(likely, F.col("user_id").eqNullSafe(F.col("_auser")) & (F.col("_key") > F.col("_akey")) & (F.col("_t") <= planted_at))
-        .select("_akey").distinct()
+    far = picked.where(F.coalesce(away > rules.MAX_KMH * minutes / 60, F.lit(True))).select(
+        F.col("_key").alias("_akey"), F.col("_h"), F.col("user_id").alias("_auser"),
+        F.col("_t").alias("_at"), F.col("user_agent").alias("_aagent"),
     )
-    # The n + 1 rows first by seeded hash; one may be the last row.
-    candidates = F.broadcast(likely.join(F.broadcast(busy), "_akey", "left_anti").orderBy("_h").limit(n + 1))
+    looked_at = SPARE_ANCHORS * (n + 1)
+    while True:
+        likely = far.orderBy("_h", "_akey").limit(looked_at)
+        busy = (
+            valid.join(likely, F.col("user_id").eqNullSafe(F.col("_auser")) & (F.col("_key") > F.col("_akey")) & (F.col("_t") <= planted_at))
+            .select("_akey").distinct()
+        )
+        # The n + 1 rows first by seeded hash; one may be the last row.
+        candidates = materialized(likely.join(busy, "_akey", "left_anti").orderBy("_h", "_akey").limit(n + 1), "anchors")
+        # Where users are so busy that too few are left, more rows are looked at, up to all.
+        if candidates.count() > n or likely.count() < looked_at:
+            break
+        looked_at *= SPARE_ANCHORS
+    candidates = F.broadcast(candidates)
     successors = (
         valid.select("_key")
         .join(candidates, F.col("_key") > F.col("_akey"), "inner")

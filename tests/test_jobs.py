@@ -182,6 +182,14 @@ def test_planting_keeps_rows_and_all_are_caught(spark, sf_mid, seed):
     planted.unpersist()
 
 
+def test_planting_finds_anchors_among_busy_users(spark):
+    rows = [payment(f"b{i}", "busy", f"2026-11-01 {9 + i // 60:02}:{i % 60:02}:00") for i in range(400)]
+    rows += [payment(f"c{i}", f"calm{i}", f"2026-11-01 1{i}:00:30") for i in range(3)]
+    planted = jobs.plant_travel_cases(spark, write_tables(spark, rows), n=2)
+    assert planted.count() == len(rows)
+    assert planted.where("is_planted").count() == 2
+
+
 def test_daily_model_run_counts_every_model(spark, loads_folder):
     report = {r["model"]: (r["stored_as"], r["rows"], r["total"]) for r in jobs.daily_model_run(spark, loads_folder).collect()}
     amounts = 3 * 10000.0 + 4000.0 + 12345.0 + 2 * 2000.0
