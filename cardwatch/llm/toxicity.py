@@ -1,7 +1,7 @@
 """Toxicity of whole texts by a factorization machine over hashed terms.
 
-Every distinct term of a text that goes with the label has a weight and a short
-vector; the products of the vectors score pairs of terms.  An insult beside the mention of a group then
+Every distinct term of a text that is not too rare to learn from has a weight and a
+short vector; the products of the vectors score pairs of terms.  An insult beside the mention of a group then
 counts for more than the two alone, which additive weights can't express.
 """
 
@@ -22,8 +22,7 @@ FACTORS = 6
 SAMPLE_ROWS = 12_000
 # Besides whole words, their beginnings of so many bytes are terms, which inflected forms share.
 STEM_BYTES = (4, 5)
-# Chi-square of a term's presence against the label that chance exceeds once in a thousand.
-LEAST_ASSOCIATION = 10.83
+# Terms in fewer texts than this are not learned.
 LEAST_TEXTS = 3
 
 # Everything in ASCII but letters separates terms.
@@ -79,21 +78,8 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 
-def associated_terms(terms: np.ndarray, marked: np.ndarray, texts: int, positive: float) -> np.ndarray:
-    """Hashed terms whose presence goes with the label, by the chi-square of a two by two table.
-
-    ``marked`` is the label of the text of each entry of ``terms``.
-    """
-    size = 1 << TERM_BITS
-    having = np.bincount(terms, minlength=size).astype(float)
-    both = np.bincount(terms, marked, size)
-    spread = having * (texts - having) * positive * (texts - positive)
-    association = texts * (texts * both - having * positive) ** 2 / np.maximum(spread, 1)
-    return np.flatnonzero((association > LEAST_ASSOCIATION) & (having >= LEAST_TEXTS))
-
-
-def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: float = 0.1, decay: float = 1e-4,
-        seed: int = 7) -> FactorizationMachine:
+def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: float = 0.1, decay: float = 1e-3,
+        sparsity: float = 3e-4, seed: int = 7) -> FactorizationMachine:
     """Learn weights and factors from term lists and labels 0 or 1 by adaptive gradient steps.
 
     Without both labels among the rows, every text gets the odds of an even chance
@@ -105,30 +91,43 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: flo
     model = FactorizationMachine(float(np.log(share / (1 - share))), place, np.zeros(0), np.zeros((0, FACTORS)))
     if len(np.unique(labels)) < 2:
         return model
-    marked = np.repeat(labels, [len(t) for t in texts])
-    kept = associated_terms(np.concatenate(texts), marked, len(texts), labels.sum())
+    kept = np.flatnonzero(np.bincount(np.concatenate(texts), minlength=1 << TERM_BITS) >= LEAST_TEXTS)
     place[kept] = np.arange(len(kept))
     size = len(kept)
     model.weights, model.factors = np.zeros(size), random.normal(0, 0.02, (size, FACTORS))
     seen_w, seen_f = np.full(size, 1e-2), np.full((size, FACTORS), 1e-2)
     texts = [model.rows(t, np.array([0, len(t)]))[0] for t in texts]
+    step, last = 0, np.zeros(size, dtype=np.int64)
+
+    def shrink(some: np.ndarray) -> None:
+        """Pull terms to zero for all steps since they last moved, so that rare ones need a strong tie to the label."""
+        idle = step - last[some]
+        pull = rate * sparsity * idle / np.sqrt(seen_w[some])
+        model.weights[some] = np.sign(model.weights[some]) * np.maximum(np.abs(model.weights[some]) - pull, 0)
+        model.factors[some] *= np.exp(-0.2 * rate * decay * idle[:, None] / np.sqrt(seen_f[some]))
+        last[some] = step
+
     for _ in range(epochs):
         order = random.permutation(len(texts))
         for part in np.array_split(order, max(1, len(order) // 64)):
             rows = np.concatenate([texts[i] for i in part])
             bounds = np.cumsum([0] + [len(texts[i]) for i in part])
+            # Only the terms of these texts move.
+            used, at = np.unique(rows, return_inverse=True)
+            step += 1
+            shrink(used)
             odds, joint, scale = model.parts(rows, bounds)
             error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels[part]
             model.bias -= 0.02 * float(error.mean())
             text = np.repeat(np.arange(len(part)), np.diff(bounds))
-            by_weight = np.bincount(rows, error[text], size) / len(part) + decay * model.weights
+            by_weight = np.bincount(at, error[text], len(used)) / len(part)
             pull = (error * scale)[text, None] * (joint[text] - model.factors[rows])
-            by_factor = np.stack([np.bincount(rows, pull[:, k], size) for k in range(FACTORS)], axis=1) / len(part)
-            by_factor += decay * model.factors
-            seen_w += by_weight**2
-            seen_f += by_factor**2
-            model.weights -= rate * by_weight / np.sqrt(seen_w)
-            model.factors -= 0.2 * rate * by_factor / np.sqrt(seen_f)
+            by_factor = np.stack([np.bincount(at, pull[:, k], len(used)) for k in range(FACTORS)], axis=1) / len(part)
+            seen_w[used] += by_weight**2
+            seen_f[used] += by_factor**2
+            model.weights[used] -= rate * by_weight / np.sqrt(seen_w[used])
+            model.factors[used] -= 0.2 * rate * by_factor / np.sqrt(seen_f[used])
+    shrink(np.arange(size))
     return model
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -9,7 +10,7 @@ from cardwatch.llm import jobs
 from cardwatch.llm.labelled import labelled_sample
 from cardwatch.llm.language import learn_languages, predict_languages
 from cardwatch.llm.quality import good_documents, learn_quality, score_quality
-from cardwatch.llm.toxicity import learn_toxicity, score_toxicity
+from cardwatch.llm.toxicity import fit, learn_toxicity, score_toxicity, text_terms
 
 
 def ranked_right(found: pd.DataFrame, label: str) -> float:
@@ -66,3 +67,11 @@ def test_sample_is_bounded_by_text_size_without_cutting_texts(spark):
     assert 17_000 < sum(len(t.encode()) for t in texts) <= 20_000
     assert {len(t) for t in texts} <= {500, 1000, 1500}
     assert labelled_sample(docs, labels, "doc_id", "text", "quality", 50, 10**9).count() == 50
+
+
+def test_pairs_of_terms_are_learned_where_no_term_tells_the_label():
+    # Made-up texts: each word is as common with label 1 as with label 0.
+    texts = [f"{('lime', 'plum')[i % 2]} {('kite', 'drum')[i // 2 % 2]} {('sun', 'sea', 'hat')[i % 3]}".encode() for i in range(780)]
+    labels = np.array([float(i % 2 == i // 2 % 2) for i in range(780)])
+    model = fit([text_terms([t])[0] for t in texts], labels)
+    assert ((model.scores(texts) > 0.5) == labels).mean() > 0.95
