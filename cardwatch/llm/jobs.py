@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm.bpe import encode_documents
 from cardwatch.llm.embedding_dedup import linked_vectors
+from cardwatch.llm.hard_negatives import hard_negatives
 from cardwatch.llm.language import learn_languages, predict_languages
 from cardwatch.llm.licenses import find_licenses
+from cardwatch.llm.manifest import folded, leaf, proof_digest, with_proofs
 from cardwatch.llm.mixing import mixed_documents
+from cardwatch.llm.pieces import encode_pieces
 from cardwatch.llm.quality import AttentionModel, learn_quality, score_quality
 from cardwatch.llm.simhash import near_duplicates
 from cardwatch.llm.substring_dedup import remove_repeats
@@ -23,6 +26,7 @@ from cardwatch.llm.topk import top_matches
 from cardwatch.llm.toxicity import learn_toxicity, score_toxicity
 
 VOCABULARY = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 # Documents that score below it are of poor quality.
 LEAST_QUALITY = 0.3
 LEAST_TOXICITY = 0.5
@@ -110,3 +114,32 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of documents by SimHash."""
     return near_duplicates(read(spark, folder, "documents"))
+
+
+def negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding, where every seventh has moved to the next of ten labels."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    table = read(spark, folder, "embeddings").withColumn("label", moved)
+    return hard_negatives(table, table.where("vec_id % 50 = 0"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A digest and a proof for every document below one root, and whether the document at hand leads to it.
+
+    For a fifth of the documents the text at hand is in lower case, so that proofs of
+    changed documents are seen to fail.
+    """
+    docs = read(spark, folder, "documents")
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    at_hand = F.when(fold("doc_id", 5, 0), leaf(*fields, F.translate("text", upper, upper.lower())))
+    leaves = docs.select("doc_id", "source", leaf(*fields, F.col("text")).alias("leaf"), at_hand.alias("at_hand"))
+    root = folded(F.coalesce("at_hand", "leaf"))
+    found = with_proofs(leaves).select("doc_id", "leaf", "subroot", "root", proof_digest().alias("proof_sha256"), root.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece counts of all documents, with digests of their ids and of the decoded texts."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as file:
+        return encode_pieces(read(spark, folder, "documents"), file.read(), with_ids=False)
