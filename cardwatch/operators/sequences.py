@@ -7,7 +7,7 @@ of the payments never lands on one task in full.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.operators.movement import order_columns, with_previous
@@ -70,31 +70,39 @@ def velocity(staged: DataFrame, seconds: int = 3600) -> DataFrame:
     return timed.join(totals, same).drop("_uid", "_at", "_ts")
 
 
-def sessions(staged: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Group each user's payments into sessions split by gaps over ``gap_seconds``.
+def with_run_start(df: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
+    """Add ``run_start``, the first time of the run that a row belongs to.
 
-    A row starts a session when it has no previous payment or the gap exceeds
-    the limit; every row belongs to the latest start at or before it.  The latest
-    start of earlier days is carried into each day.
+    Rows of one ``key`` are in one run while each comes at most ``gap_seconds`` after the one
+    before; rows at equal times always are.  Rows are sorted within each hour of a key only.
+    What an hour needs to know of earlier ones comes from a row for each hour.
     """
-    prev = with_previous(staged.where(F.col("user_id").isNotNull()))
-    gap = F.unix_seconds("trx_at_utc") - F.unix_seconds("prev_trx_at")
-    starts = prev.withColumn(
-        "_start", F.when(F.col("prev_trx_at").isNull() | (gap > gap_seconds), F.col("trx_at_utc"))
-    ).withColumn("_day", F.to_date("trx_at_utc"))
-    in_order = Window.partitionBy("user_id", "_day").orderBy(*[F.col(c).asc_nulls_first() for c in order_columns(staged)])
-    running = F.last("_start", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier_days = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        starts.groupBy("user_id", "_day").agg(F.max("_start").alias("_day_start"))
-        .select("user_id", "_day", F.max("_day_start").over(earlier_days).alias("_before"))
+
+    def apart(earlier: Column, later: Column) -> Column:
+        return F.unix_micros(later) - F.unix_micros(earlier) > gap_seconds * 1_000_000
+
+    in_hour = Window.partitionBy(key, "_hour").orderBy(time)
+    rows = df.withColumn("_hour", F.date_trunc("hour", time)).withColumn("_before", F.lag(time).over(in_hour))
+    rows = rows.withColumn("_start", F.when(apart(F.col("_before"), F.col(time)), F.col(time)))
+    by_hour = Window.partitionBy(key).orderBy("_hour")
+    hours = (
+        rows.groupBy(key, "_hour").agg(F.min(time).alias("_first"), F.max(time).alias("_last"), F.max("_start").alias("_inner"))
+        .withColumn("_before", F.lag("_last").over(by_hour))
+        .withColumn("_opens", F.when(F.col("_before").isNull() | apart(F.col("_before"), F.col("_first")), F.col("_first")))
+        .withColumn("_earlier", F.last(F.coalesce("_inner", "_opens"), ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(key, "_hour", F.coalesce("_opens", "_earlier").alias("_carried"))
+    )
+    return (
+        rows.withColumn("_latest", F.max("_start").over(in_hour)).join(hours, [key, "_hour"])
+        .select(*df.columns, F.coalesce("_latest", "_carried").alias("run_start"))
     )
-    labelled = starts.withColumn("_run", running).join(carried, ["user_id", "_day"])
-    return _summarize_sessions(labelled.withColumn("session_start", F.coalesce("_run", "_before")))
 
 
-def _summarize_sessions(labelled: DataFrame) -> DataFrame:
-    return labelled.groupBy("user_id", "session_start").agg(
+def sessions(staged: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's payments in sessions split by gaps over ``gap_seconds``."""
+    known = staged.where(F.col("user_id").isNotNull()).select("user_id", "trx_at_utc", "merchant_country", "user_agent")
+    runs = with_run_start(known, "user_id", "trx_at_utc", gap_seconds).withColumnRenamed("run_start", "session_start")
+    return runs.groupBy("user_id", "session_start").agg(
         F.max("trx_at_utc").alias("session_end"),
         F.count(F.lit(1)).alias("payments"),
         F.count_distinct("merchant_country").alias("countries"),

@@ -58,9 +58,27 @@ FRAUD_REPORTS = _schema(
     ("note", StringType()),
 )
 
+PAYMENT_MERCHANTS = _schema(
+    ("trx_id", StringType()),
+    ("merchant_id", LongType()),
+    ("_loaded_at", TimestampType()),
+)
+
+DECLINED_PAYMENTS = _schema(
+    ("attempt_id", LongType()),
+    ("card_number", StringType()),
+    ("merchant_id", LongType()),
+    ("attempted_at", TimestampType()),
+    ("amount", DoubleType()),
+    ("currency", StringType()),
+    ("decline_reason", StringType()),
+)
+
 RAW = {
     "card_payments": CARD_PAYMENTS,
     "card_holders": CARD_HOLDERS,
     "fx_quotes": FX_QUOTES,
     "fraud_reports": FRAUD_REPORTS,
+    "payment_merchants": PAYMENT_MERCHANTS,
+    "declined_payments": DECLINED_PAYMENTS,
 }

@@ -6,9 +6,10 @@ import datetime as dt
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-RAW_TABLES = ["card_payments", "card_holders", "fx_quotes", "fraud_reports"]
+RAW_TABLES = ["card_payments", "card_holders", "fx_quotes", "fraud_reports", "payment_merchants", "declined_payments"]
 
 
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -28,6 +29,8 @@ def _norm(value, digits: int):
         return f"{value:.{digits}g}"
     if isinstance(value, (pd.Timestamp, dt.date)):
         return pd.Timestamp(value).tz_localize(None).isoformat()
+    if isinstance(value, (list, np.ndarray)):
+        return str([_norm(v, digits) for v in value])
     return str(value)
 
 
@@ -39,8 +42,10 @@ def rows_of(frame: pd.DataFrame, columns: list[str], digits: int) -> list[tuple]
 def assert_same_rows(spark_df, con, sql: str, digits: int = 9) -> int:
     """The Spark result and the SQL result hold the same rows, as multisets."""
     columns = spark_df.columns
-    got = spark_df.toPandas()
-    want = con.execute(sql).df()
+    # As objects, so that a missing whole number doesn't turn the others into fractions.
+    got = pd.DataFrame([tuple(r) for r in spark_df.collect()], columns=columns, dtype=object)
+    found = con.execute(sql)
+    want = pd.DataFrame(found.fetchall(), columns=[c[0] for c in found.description], dtype=object)
     got_rows, want_rows = rows_of(got, columns, digits), rows_of(want, columns, digits)
     if got_rows != want_rows:
         extra = [r for r in got_rows if r not in set(want_rows)][:5]
