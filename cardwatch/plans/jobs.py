@@ -1,5 +1,4 @@
-"""Jobs that write: the daily mart build, the publish gate, backfills, incremental
-upkeep, the CSV export and case planting.
+"""Jobs that write: the daily mart build, the publish gate, backfills, the CSV export and case planting.
 
 Every job writes below a folder it is given, or below a fresh folder in the
 session's shared folder (``spark.checkpoint.dir``), so executors on any node
@@ -9,16 +8,14 @@ can read what another wrote and a lost executor only costs a task retry.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import parse_utc
-from cardwatch.operators import incremental, marts, planting, publishing, quality, staging
-from cardwatch.plans import checks, core
+from cardwatch.operators import marts, planting, publishing, quality
+from cardwatch.plans import core
 from cardwatch.plans.checks import FACT_NOT_NULL
 from cardwatch.session import path_exists, scratch_path, use_utc
 from cardwatch.sources import tables
@@ -202,100 +199,6 @@ def backfill_alert_days(
     )
 
 
-# ---------------------------------------------------------------- incremental upkeep
-
-# One row per applied load, in order of application; ``rows`` is what the load date held then.
-APPLIED_SCHEMA = "step int, load_date date, rows long, store_path string, fact_path string"
-
-
-def _on_date(table: DataFrame, day: dt.date) -> DataFrame:
-    """Rows loaded on a UTC date, as a range that Parquet files can be skipped by."""
-    start, end = (F.lit(d).cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
-    return table.where((F.col("_loaded_at") >= start) & (F.col("_loaded_at") < end))
-
-
-def apply_loads(
-    spark: SparkSession,
-    raw_trx: DataFrame,
-    root: str,
-    raw_holders: DataFrame | None = None,
-) -> str:
-    """Apply the daily loads in date order; returns the folder of the final state.
-
-    Each load merges into the payment store by trx_id and, with ``raw_holders``,
-    updates the alert fact.  Every state is written to its own folder and then
-    logged in ``_applied``.  A later call applies the load dates that are new since
-    then, and again those that have got more rows; merging a load twice changes
-    nothing, and neither does the order of loads.
-    """
-    use_utc(spark)
-    log_path = f"{root}/_applied"
-    log = []
-    if path_exists(spark, log_path):
-        log = spark.read.schema(APPLIED_SCHEMA).parquet(log_path).orderBy("step").collect()
-    taken = {r.load_date: r.rows for r in log}
-    store_path, fact_path = (log[-1].store_path, log[-1].fact_path) if log else (None, None)
-    newest = max(taken, default=None)
-    dim = None
-    loads = raw_trx.groupBy(F.to_date("_loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("rows")).orderBy("day").collect()
-    pending = [(r.day, r.rows) for r in loads if taken.get(r.day) != r.rows]
-    for step, (d, count) in enumerate(pending, len(log)):
-        load = _on_date(raw_trx, d)
-        old_store = (
-            spark.read.parquet(store_path) if store_path else spark.createDataFrame([], raw_trx.schema)
-        )
-        state = f"step={step}-{uuid.uuid4().hex[:8]}"
-        new_store_path, new_fact_path = f"{root}/store/{state}", None
-        tables.write_table(incremental.merge_payments(old_store, load), new_store_path)
-        if raw_holders is not None:
-            new_store = spark.read.parquet(new_store_path)
-            loaded = F.to_date("_loaded_at")
-            holders_so_far = raw_holders.where(loaded <= F.lit(max(d, newest or d)))
-            new_holders = holders_so_far if newest is None else holders_so_far.where(loaded > F.lit(newest))
-            has_new = new_holders.limit(1).count() > 0
-            # The dimension changes only when snapshots arrive; keep it cached until then.
-            if dim is None or has_new:
-                if dim is not None:
-                    dim.unpersist()
-                dim = marts.user_dimension(staging.stage_users(holders_so_far)).persist(
-                    StorageLevel.MEMORY_AND_DISK)
-            fact = (
-                spark.read.parquet(fact_path) if fact_path
-                else spark.createDataFrame([], marts.fraud_alerts(
-                    staging.stage_transactions(old_store), dim).schema)
-            )
-            cached: list = []
-            updated = incremental.upsert_alerts(
-                fact, old_store, new_store, load,
-                new_holders.select("user_id") if has_new else None, dim, cached,
-            )
-            new_fact_path = f"{root}/fact/{state}"
-            tables.write_table(updated, new_fact_path)
-            for frame in cached:
-                frame.unpersist()
-        spark.createDataFrame([(step, d, count, new_store_path, new_fact_path)], APPLIED_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(log_path)
-        store_path, fact_path, newest = new_store_path, new_fact_path, max(d, newest or d)
-    if dim is not None:
-        dim.unpersist()
-    return fact_path if raw_holders is not None else store_path
-
-
-def incremental_alerts_upsert(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The alert fact kept current load by load; returns the fact after the last load."""
-    root = root or scratch_path(spark, "incremental/fct_fraud_alerts")
-    raw = _raw(spark, tables_dir, "card_payments")
-    final = apply_loads(spark, raw, root, _raw(spark, tables_dir, "card_holders"))
-    return spark.read.parquet(final).select(*marts.ALERT_COLUMNS)
-
-
-def merged_payments(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """The payment store after merging every load by trx_id, latest load winning."""
-    root = root or scratch_path(spark, "incremental/card_payments")
-    raw = _raw(spark, tables_dir, "card_payments")
-    return spark.read.parquet(apply_loads(spark, raw, root)).select(*raw.columns)
-
-
 # ---------------------------------------------------------------- planting
 
 
@@ -303,12 +206,3 @@ def plant_travel_cases(spark: SparkSession, tables_dir: str, n: int = 5, seed: i
                        minutes: int = 30) -> DataFrame:
     """The payment table with ``n`` planted impossible-travel cases and an ``is_planted`` label."""
     return planting.plant_travel_cases(_raw(spark, tables_dir, "card_payments"), n, seed, minutes)
-
-
-
-# Reference SQL (DuckDB): after the last load, the fact equals the alert fact
-# over the merged payment store, one record per payment id.
-INCREMENTAL_ALERTS_UPSERT_SQL = (
-    core.FRAUD_ALERTS_SQL.replace("FROM card_payments)", f"FROM ({checks.DEDUPE_PAYMENTS_SQL}))")
-    .replace("ORDER BY trx_at_utc DESC, trx_id NULLS FIRST", "")
-)

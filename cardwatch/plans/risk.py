@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardwatch.functions.rules import LARGE_AMOUNT, LARGE_AMOUNT_KRW
 from cardwatch.operators import attacks, backtest, fx, labels, loads, marts, movement, risk, staging
 from cardwatch.plans import checks, core
-from cardwatch.plans.jobs import INCREMENTAL_ALERTS_UPSERT_SQL
+from cardwatch.plans.upkeep import INCREMENTAL_ALERTS_UPSERT_SQL
 from cardwatch.session import use_utc
 from cardwatch.sources import tables
 

@@ -74,6 +74,23 @@ DECLINED_PAYMENTS = _schema(
     ("decline_reason", StringType()),
 )
 
+# The written alert fact.
+ALERT_FACT = _schema(
+    ("trx_id", StringType()),
+    ("user_id", StringType()),
+    ("user_home_country", StringType()),
+    ("merchant_country", StringType()),
+    ("trx_at_utc", TimestampType()),
+    ("amount", DoubleType()),
+    ("currency", StringType()),
+    ("time_diff_minutes", LongType()),
+    ("distance_km", DoubleType()),
+    ("speed_kmh", DoubleType()),
+    ("is_impossible_travel", BooleanType()),
+    ("is_out_of_home_country", BooleanType()),
+    ("is_fraud_suspected", BooleanType()),
+)
+
 RAW = {
     "card_payments": CARD_PAYMENTS,
     "card_holders": CARD_HOLDERS,

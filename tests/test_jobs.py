@@ -45,42 +45,6 @@ def loads_folder(spark):
     return write_tables(spark, rows, holders)
 
 
-def test_incremental_upsert_equals_rebuild(spark, loads_folder):
-    root = tempfile.mkdtemp(prefix="cardwatch-inc-")
-    got = jobs.incremental_alerts_upsert(spark, loads_folder, root)
-    deduped = staging.stage_transactions(checks.dedupe_payments(spark, loads_folder))
-    want = marts.fraud_alerts(deduped, core.user_dimension(spark, loads_folder))
-    assert _rows(got, ALERTS) == _rows(want, ALERTS)
-    by_id = {r["trx_id"]: r for r in got.collect()}
-    # The late payment became a2's predecessor.
-    assert by_id["a2"]["time_diff_minutes"] == 120
-    assert by_id["b1"]["amount"] == 12345.0
-    assert by_id["b2"]["user_home_country"] == "US" and not by_id["b2"]["is_out_of_home_country"]
-    # A second run resumes after the last applied load and changes nothing.
-    again = jobs.incremental_alerts_upsert(spark, loads_folder, root)
-    assert _rows(again, ALERTS) == _rows(got, ALERTS)
-    assert spark.read.parquet(f"{root}/_applied").count() == 3
-
-
-def test_later_calls_take_new_loads(spark, loads_folder):
-    root = tempfile.mkdtemp(prefix="cardwatch-inc-")
-    raw, holders = tables.read_transactions(spark, loads_folder), tables.read_users(spark, loads_folder)
-    first = F.to_date("_loaded_at") == "2026-11-02"
-    # One payment of the first load lands only after the second call.
-    for seen in (first & (F.col("trx_id") != "a1"), F.to_date("_loaded_at") <= "2026-11-03", F.lit(True)):
-        fact = spark.read.parquet(jobs.apply_loads(spark, raw.where(seen), root, holders))
-    want = marts.fraud_alerts(staging.stage_transactions(checks.dedupe_payments(spark, loads_folder)),
-                              core.user_dimension(spark, loads_folder))
-    assert _rows(fact, ALERTS) == _rows(want, ALERTS)
-    assert spark.read.parquet(f"{root}/_applied").count() == 4
-
-
-def test_merged_payments_equal_latest_per_id(spark, loads_folder):
-    root = tempfile.mkdtemp(prefix="cardwatch-merge-")
-    got = jobs.merged_payments(spark, loads_folder, root)
-    assert _rows(got) == _rows(checks.dedupe_payments(spark, loads_folder))
-
-
 def test_backfill_replaces_only_its_days(spark, loads_folder):
     target = os.path.join(tempfile.mkdtemp(prefix="cardwatch-backfill-"), "fact")
     first, second = dt.date(2026, 11, 1), dt.date(2026, 11, 2)
