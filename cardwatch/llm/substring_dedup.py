@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.text import (
+    CHUNK_BYTES,
     batch_chunks,
     chunks,
     sequence_hashes,
@@ -80,7 +81,7 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[bytes]]]:
     start = 0
     while start < len(rows):
         end, total = start, 0
-        while end < len(rows) and (end == start or total + sizes[end] <= 1 << 20):
+        while end < len(rows) and (end == start or total + sizes[end] <= CHUNK_BYTES):
             total += sizes[end]
             end += 1
         texts = [
@@ -92,7 +93,8 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[list[int], list[bytes]]]:
 
 
 def remove_repeats(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, carry: list[str] | None = None
+    docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW, carry: list[str] | None = None,
+    as_they_are: bool = False,
 ) -> DataFrame:
     """Every document's text without the passages that a document with a smaller key holds.
 
@@ -107,7 +109,8 @@ def remove_repeats(
     and give an empty text.  Texts with fewer words than ``window`` stay whole.
     ``key`` must be an integer.  Rows that repeat a key are one document, so they
     remove nothing from each other; rows without a key are one document after all
-    others.  An empty table gives an empty result.  Columns named in ``carry`` come
+    others.  An empty table gives an empty result.  With ``as_they_are``, texts without
+    repeats keep their white space, and null ones stay null.  Columns named in ``carry`` come
     along as the fields of a last column ``carried``, whatever their names; other
     columns are not looked at.
     """
@@ -134,7 +137,13 @@ def remove_repeats(
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(some, pa.int64()),
-                        pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary()),
+                        pa.array(
+                            [
+                                pa.compress(t, codec="zstd", asbytes=True) if known else None
+                                for t, known in zip(texts, batch.column("_text").slice(at, len(some)).is_valid().to_pylist(), strict=True)
+                            ],
+                            pa.binary(),
+                        ),
                         pa.array([len(t) for t in texts], pa.int64()),
                         batch.column("_rest").slice(at, len(some)),
                     ],
@@ -180,12 +189,16 @@ def remove_repeats(
                 out = {"id": [], "kept": [], "words": [], "removed": [], "repeats": []}
                 for i, (row, data) in enumerate(zip(rows, texts, strict=True)):
                     mask = gone[bounds[i] : bounds[i + 1]]
-                    kept = data.split()
                     if mask.any():
-                        kept = [kept[j] for j in np.flatnonzero(~mask)]
+                        kept = data.split()
+                        kept = b" ".join([kept[j] for j in np.flatnonzero(~mask)])
+                    elif as_they_are:
+                        kept = data if batch.column("_packed")[row].is_valid else None
+                    else:
+                        kept = b" ".join(data.split())
                     turns = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
                     out["id"].append(ids[row].as_py())
-                    out["kept"].append(b" ".join(kept).decode("utf-8", "surrogatepass"))
+                    out["kept"].append(None if kept is None else kept.decode("utf-8", "surrogatepass"))
                     out["words"].append(len(mask))
                     out["removed"].append(int(mask.sum()))
                     out["repeats"].append(

@@ -16,8 +16,9 @@ from pyspark.sql import SparkSession
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
-# Bytes of text turned into arrays at once; one longer text is a chunk of its own.
-CHUNK_BYTES = 1 << 20
+# Bytes of text turned into arrays at once, which take some fifty times as much memory;
+# one longer text is a chunk of its own.
+CHUNK_BYTES = 1 << 18
 
 
 def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:

@@ -40,3 +40,10 @@ def test_rows_without_key_repeated_keys_and_carried_columns(spark):
     rows = {r.carried.n_words: (r.doc_id, r.n_removed) for r in remove_repeats(docs, carry=["n_words"]).collect()}
     assert rows == {"a": (5, 0), "b": (5, 0), "c": (None, 20), "d": (None, 20)}
     assert remove_repeats(docs.where("false")).count() == 0
+
+
+def test_texts_without_repeats_as_they_are(spark):
+    passage = " ".join(f"t{i}" for i in range(20))
+    rows = [(1, f" {passage}\n"), (2, "two\t words "), (3, None), (4, ""), (5, f"own  words {passage}")]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), as_they_are=True).collect()
+    assert {r.doc_id: r.kept_text for r in found} == dict(rows) | {5: "own words"}
