@@ -43,11 +43,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text with repeats becomes its kept words joined by one space; others stay as they are.
     """
-    found = remove_repeats(docs, carry=docs.columns).where("n_removed < n_words OR n_words = 0")
-    changed = F.col("n_removed") > 0
-    text = F.when(changed, F.col("kept_text")).otherwise(F.col("carried.text"))
-    new = {"text": text, "n_chars": F.when(changed, F.length("kept_text")).otherwise(F.col("carried.n_chars"))}
-    return found.select(
+    found = remove_repeats(docs, carry=[c for c in docs.columns if c != "text"], as_they_are=True)
+    length = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("carried.n_chars"))
+    new = {"text": F.col("kept_text"), "n_chars": length}
+    return found.where("n_removed < n_words OR n_words = 0").select(
         *[new.get(c, F.col(f"carried.`{c}`")).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
     )
 
