@@ -79,8 +79,8 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents to draw so that sources, languages and topics get evener shares."""
-    docs = read(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    return mixed_documents(docs).select("row.doc_id", "row.source", "row.lang", "topic", "tokens", "chance", "drawn")
+    found = mixed_documents(read(spark, folder, "documents"), carry=["doc_id", "source", "lang"])
+    return found.select("row.*", "topic", "tokens", "chance", "drawn")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

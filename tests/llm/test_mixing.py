@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from cardwatch.llm.jobs import read
 from cardwatch.llm.mixing import DIMENSIONS, mixed_documents, raked_cells
 
 
@@ -55,3 +57,24 @@ def test_drawn_tokens_follow_the_chances(spark):
     source = found["row"].map(lambda r: r["source"])
     drawn = found.tokens.where(found.drawn, 0)
     assert drawn[source == "small"].sum() / drawn.sum() > found.tokens[source == "small"].sum() / found.tokens.sum()
+
+
+def test_targets_beyond_what_is_there_are_shared_out(spark):
+    cells = [("a", "x", "p", 100), ("b", "x", "p", 300), ("c", "x", "p", 1000), ("d", "x", "p", 600)]
+    table = spark.createDataFrame(cells, "source string, lang string, topic string, tokens long")
+    shares = [("source", "a", 0.4), ("source", "b", 0.3), ("source", "c", 0.2), ("source", "d", 0.1), ("source", "gone", 5.0), ("lang", "x", 1.0), ("topic", "p", 1.0)]
+    targets = spark.createDataFrame(shares, "dimension string, value string, share double")
+    with pytest.warns(RuntimeWarning, match="source 'a'$"):
+        rows = raked_cells(table, targets, DIMENSIONS, keep=0.5).collect()
+    # Of 1,000 wanted tokens all 400 of a and b are taken (b has just what it should); c and d share the rest two to one.
+    assert {r.source: round(r.chance * r.tokens) for r in rows} == {"a": 100, "b": 300, "c": 400, "d": 200}
+
+
+def test_default_targets_are_met(spark, sf_mid):
+    docs = read(spark, sf_mid, "documents")
+    found = mixed_documents(docs, carry=["source"]).groupBy("row.source").agg(F.sum("tokens").alias("there"), F.sum(F.col("tokens") * F.col("chance")).alias("drawn")).collect()
+    total = sum(r.there for r in found)
+    assert sum(r.drawn for r in found) == pytest.approx(0.6 * total, rel=0.01)
+    shares = {r.source: r.there**0.7 for r in found}
+    for r in found:
+        assert r.drawn == pytest.approx(0.6 * total * shares[r.source] / sum(shares.values()), rel=0.01) or r.drawn > 0.99 * r.there
