@@ -11,7 +11,7 @@ from __future__ import annotations
 import warnings
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch.session import materialized
@@ -108,19 +108,19 @@ def raked_cells(
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     goals = materialized(reachable_goals(cells, targets, dimensions, keep * total), "mixing-goals")
-    current = materialized(cells.withColumn("weight", F.col("tokens") * F.lit(float(keep))), "mixing")
+    current = cells.withColumn("weight", F.col("tokens") * F.lit(float(keep)))
+    for name in dimensions:
+        goal = goals.where(F.col("dimension") == name).select(F.col("value").alias(name), F.col("goal").alias(f"_{name}"))
+        current = current.join(goal, name, "left")
+    current = materialized(current, "mixing")
     moved = None
     for _ in range(rounds):
         scaled = current.withColumn("_before", F.col("weight"))
+        # Cells are few, so their sums come from windows: joins would send a table to all tasks each time.
         for name in dimensions:
-            goal = goals.where(F.col("dimension") == name).select(F.col("value").alias(name), "goal")
-            factor = (
-                scaled.groupBy(name).agg(F.sum("weight").alias("_sum")).join(goal, name, "left")
-                .select(name, F.when(F.col("_sum") > 0, F.coalesce("goal", F.lit(0.0)) / F.col("_sum")).otherwise(0.0).alias("_factor"))
-            )
-            scaled = scaled.join(factor, name).withColumn(
-                "weight", F.least(F.col("weight") * F.col("_factor"), F.col("tokens").cast("double"))
-            ).drop("_factor")
+            there = F.sum("weight").over(Window.partitionBy(name))
+            factor = F.when(there > 0, F.coalesce(f"_{name}", F.lit(0.0)) / there).otherwise(0.0)
+            scaled = scaled.withColumn("weight", F.least(F.col("weight") * factor, F.col("tokens").cast("double")))
         current = materialized(scaled, "mixing")
         moved = current.agg(F.max(F.abs(F.col("weight") - F.col("_before")) / F.greatest("weight", F.lit(1.0)))).first()[0]
         current = current.drop("_before")
@@ -128,6 +128,7 @@ def raked_cells(
             break
     else:
         warnings.warn(f"weights still change by up to {moved or 0:.1%} after {rounds} rounds of mixing", RuntimeWarning, stacklevel=2)
+    current = current.drop(*[f"_{name}" for name in dimensions])
     return current.withColumn("chance", F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(F.lit(float(keep))))
 
 
