@@ -57,13 +57,15 @@ WORDINGS: dict[str, list[list[str]]] = json.loads(files(__package__).joinpath("l
 # Each licence in its first wording.
 TEXTS = {name: "\n\n".join(part[0] for part in parts) for name, parts in WORDINGS.items()}
 
-# The first three words of every heading and body.
+# The first three words of every heading and body, and words with which licences go on after a copyright statement.
 FIRST_WORDS = sorted({r"\W+".join(re.findall(r"\w+", t.lower())[:3]) for parts in WORDINGS.values() for part in parts for t in part} - {""})
-# Words with which a licence goes on after a copyright statement.
+TEXT_OPENINGS = r"\b(?:permission (?:is |to use)|redistribution and use|everyone is permitted|" + "|".join(
+    w for w in FIRST_WORDS if not w.startswith("copyright")
+) + ")"
+# The same for short notices.
 OPENINGS = (
-    r"(?:permission (?:is |to use)|redistribution and use|everyone is permitted|(?:licen[cs]ed|released|distributed) under"
-    r"|this (?:work|file|program|library|software) is (?:free|licen[cs]ed|released|distributed|provided)|"
-    + "|".join(w for w in FIRST_WORDS if not w.startswith("copyright")) + ")"
+    r"(?:" + TEXT_OPENINGS + r"|\b(?:licen[cs]ed|released|distributed) under"
+    r"|\bthis (?:work|file|program|library|software) is (?:free|licen[cs]ed|released|distributed|provided))"
 )
 # Words after "copyright" or "(c)" in running text, where no holder is named.
 NO_HOLDER = (
@@ -71,26 +73,34 @@ NO_HOLDER = (
     r"|the (?:software|library|program|work)|(?:also|and|are|as|if|in|is|like|of|on|or|that|those|to)\b)"
 )
 NO_NAME = r"(?:representations|(?:a|all|an|any|each|for|if|in|such|the|to|under|you|your)\b(?! (?:author|contributor|copyright)))"
-# Statements in the licences of the Free Software Foundation, which may go on in the next line: its own, and the one to fill in.
-FOUNDATION = (
-    r"(?:^[^\p{L}\p{N}\n]*|\b)copyright\s+\(c\)\s+(?:[\d,\s]+free\s+software\s+foundation,\s+inc\b[.,]*"
-    r"(?:\s+(?:51\s+franklin|59\s+temple|675\s+mass)\b[^<>]{1,80}?\busa\b)?(?:\s+<https?://(?:www\.)?(?:fsf|gnu)\.org/>)?"
-    r"|(?:19yy|<year>)\s+<name\s+of\s+author>)"
+# Holders are names, years, addresses and places to fill in, with few words in lower case between them.
+# There may be any number of them, also in further lines, and further statements among them.
+BETWEEN_NAMES = (
+    r"(?:all|and|authors?|by|c|contributors?|copyright|d[aeiu]|de[nr]|del|developers?|et|al|for|its|la|of|others?|present|project|reserved"
+    r"|rights|team|the|v[ao]n)\b"
 )
-# A statement at the start of a line takes the line, or what stands before the licence's first words.
-# Within a line only a statement with a year right before these words counts.
+HOLDERS = (
+    r"(?:\s*+(?!" + OPENINGS + r")(?:[<\[](?:copyright|full|name|owner|year|yyyy)\b[^<>\[\]\n]*+[>\]]"
+    r"|(?:(?-i:(?![^\s\p{L}\p{N}]*+\p{Ll}))|(?=[^\s\p{L}\p{N}]*+" + BETWEEN_NAMES + r")|(?=[^\s@:]++(?:@|://)))\S++))*+\s*+"
+)
+# A statement at the start of a line, and one within a line, which needs a year.
+LEADING = r"^[^\p{L}\p{N}\n]*+(?:copyright\b(?![^\p{L}\p{N}]+" + NO_HOLDER + r")|\(c\)(?!\s*" + NO_NAME + r")|©)"
+DATED = r"(?:\bcopyright\s*+(?:\(c\)|©)?|\(c\)|©)(?=[^\p{L}\p{N}\n]*+(?:\d\d|year|yyyy))"
+# Holders go if a licence follows; if none does, those within a line stay (the group).
+# Holders in unusual writing go up to a whole licence in their line or a notice right after their sentence, else with their line.
 COPYRIGHT = (
-    r"(?im)" + FOUNDATION + r"|^[^\p{L}\p{N}\n]*(?:copyright\b(?![^\p{L}\p{N}]+" + NO_HOLDER + r")|\(c\)(?!\s*" + NO_NAME + r")|©)"
-    r"(?:[^\n]{0,300}?(?=\b" + OPENINGS + r")|[^\n]*$)"
-    r"|(?:\bcopyright\s*(?:\(c\)|©)?|\(c\)|©)[^\p{L}\p{N}\n]*(?:\d\d|year|yyyy)[^\n]{0,300}?(?=\b" + OPENINGS + ")"
+    r"(?im)\bcopyright\s+\(c\)\s+(?:19yy|<year>)\s+<name\s+of\s+author>"
+    r"|(?:" + LEADING + "|" + DATED + ")" + HOLDERS + "(?=" + OPENINGS + ")"
+    r"|" + LEADING + r"(?:[^\n.]*?[.\s]*+(?:all rights reserved[.\s]*+)?(?=" + OPENINGS + r")|[^\n]*?(?=" + TEXT_OPENINGS + r")|[^\n]*+$)"
+    r"|(" + DATED + HOLDERS + ")"
 )
-# Where licences name the parties that they protect.
-PARTIES = r"\b(neither the name of|software is provided by|in no event shall) .{1,200}? (nor the names|as is|be liable)\b"
+# Where licences name the parties that they protect; what follows without such an end stays.
+PARTIES = r"\b(neither the name of|software is provided by|in no event shall) (?:.+? (nor the names|as is|be liable)\b|(.*+))"
 
 
 def canonical(text: Column) -> Column:
     """Lower-case words of each line with one space around them, without copyright statements; null stays null."""
-    plain = F.regexp_replace(text, COPYRIGHT, " ")
+    plain = F.regexp_replace(text, COPYRIGHT, " $1 ")
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(plain), r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
     respelled = plain
     for other, word in SPELLINGS.items():
@@ -102,7 +112,7 @@ def canonical(text: Column) -> Column:
 def digest(plain: Column) -> Column:
     """The SHA-256 of a canonical text as a whole; null for a text without words."""
     joined = F.trim(F.regexp_replace(plain, r" *\n[ \n]*", " "))
-    joined = F.when(F.contains(joined, F.lit("software is provided by")), F.regexp_replace(joined, PARTIES, "$1 $2")).otherwise(joined)
+    joined = F.when(F.contains(joined, F.lit("software is provided by")), F.regexp_replace(joined, PARTIES, "$1 $2$3")).otherwise(joined)
     return F.when(F.length(joined) > 0, F.sha2(joined, 256))
 
 

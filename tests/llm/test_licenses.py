@@ -57,3 +57,22 @@ def test_licences_stored_as_one_line(spark):
     for texts in (whole, [owned + t for t in whole], [owned + t for t in bare]):
         assert licenses(spark, texts) == names
     assert licenses(spark, [owned, owned + "Some other text."]) == [None, None]
+
+
+def test_any_number_of_holders_and_statements_that_go_on_in_the_next_line(spark):
+    # All holders are made up for the test.
+    many = " ".join(f"Copyright (c) {1990 + i} Example Person {i} <person{i}@example.org>." for i in range(400))
+    wrapped = "Copyright (c) 2020 The Example Project Authors and\nExample Person, 12 Example Street,\nExampletown. All rights reserved.\n\n"
+    bodies = {n: "\n\n".join(part[0] for part in WORDINGS[n][1:]) for n in ("MIT", "BSD-3-Clause")}
+    party = " and ".join(f"Example Company {i}" for i in range(60))
+    bsd = bodies["BSD-3-Clause"].replace("name of the copyright holder", f"name of {party}")
+    texts = [first + body for first in (many + " ", wrapped) for body in [*bodies.values(), " ".join(bodies["MIT"].split()), bsd]]
+    assert licenses(spark, texts) == ["MIT", "BSD-3-Clause", "MIT", "BSD-3-Clause"] * 2
+    assert licenses(spark, [many + " Licensed under the MIT License.", "Copyright 2020 by some people. Licensed under the MIT License."]) == ["MIT"] * 2
+
+
+def test_other_text_after_a_statement_is_no_licence(spark):
+    # The holder is made up for the test.
+    story = "Copyright 2020 Example Person. This is a story about a fox. It ran away. "
+    texts = [story + "Licensed under the MIT License.", "(c) 2020 Example Person " * 100_000, "A fox. " + "copyright 2020 Example " * 100_000]
+    assert licenses(spark, texts) == [None] * 3
