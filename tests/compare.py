@@ -26,7 +26,8 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return "<nan>"
-        return f"{value:.{digits}g}"
+        # Moved by far less than the last digit, so that values halfway between two roundings go the same way.
+        return f"{value * (1 + 1e-12):.{digits}g}"
     if isinstance(value, (pd.Timestamp, dt.date)):
         return pd.Timestamp(value).tz_localize(None).isoformat()
     if isinstance(value, (list, np.ndarray)):
