@@ -20,6 +20,7 @@ from cardwatch.llm.text import batch_chunks, chunks, mix, use_small_batches, wor
 TERM_BITS = 18
 FACTORS = 6
 SAMPLE_ROWS = 12_000
+SAMPLE_BYTES = 100_000_000
 # Besides whole words, their beginnings of so many bytes are terms, which inflected forms share.
 STEM_BYTES = (4, 5)
 # Terms in fewer texts than this are not learned.
@@ -133,9 +134,13 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: flo
 
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    sample_rows: int = SAMPLE_ROWS,
+    sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES,
 ) -> FactorizationMachine:
-    """A model learned from at most ``sample_rows`` of the documents that ``labels`` marks 0 or 1."""
+    """A model learned from at most ``sample_rows`` of the documents that ``labels`` marks 0 or 1.
+
+    Their texts have at most ``sample_bytes`` together: where documents are long, fewer of
+    them are learned from, each as a whole.  Without any, every text gets an even chance.
+    """
     use_small_batches(docs.sparkSession)
 
     def terms(batches):
@@ -145,7 +150,7 @@ def learn_toxicity(
                 parts = [found[a:b].astype(np.int32).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
                 yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary()), pa.array(marks, pa.int32())], ["terms", "label"])
 
-    sample = labelled_sample(docs, labels.withColumn(label, F.col(label).cast("int")), key, text, label, sample_rows)
+    sample = labelled_sample(docs, labels.withColumn(label, F.col(label).cast("int")), key, text, label, sample_rows, sample_bytes)
     rows = sorted(sample.mapInArrow(terms, "terms binary, label int").collect())
     return fit([np.frombuffer(r.terms, dtype=np.int32) for r in rows], np.array([r.label for r in rows], dtype=float))
 

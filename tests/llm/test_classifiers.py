@@ -67,6 +67,8 @@ def test_sample_is_bounded_by_text_size_without_cutting_texts(spark):
     assert 17_000 < sum(len(t.encode()) for t in texts) <= 20_000
     assert {len(t) for t in texts} <= {500, 1000, 1500}
     assert labelled_sample(docs, labels, "doc_id", "text", "quality", 50, 10**9).count() == 50
+    # Nothing fits, so nothing is learned and chances are even.
+    assert learn_toxicity(docs, labels, label="quality", sample_bytes=100).bias == 0
 
 
 def test_pairs_of_terms_are_learned_where_no_term_tells_the_label():
