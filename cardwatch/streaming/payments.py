@@ -8,9 +8,10 @@ processed.  Restarting with the same checkpoint resumes after the last committed
 micro-batch: nothing is repeated or lost.
 
 * :func:`start_travel_screen` compares each payment with the latest earlier
-  payment of the same user seen so far.  Per-user state lives in a history
-  table written by the job, so it survives restarts and executor loss and is
-  never held whole by one task.
+  payment of the same user seen so far.  Per-user state lives in two tables
+  written by the job, so it survives restarts and executor loss and is never
+  held whole by one task: all payments by payment day, and an index of each
+  user's last payment on each day.
 * :func:`start_hourly_counts` counts payments per hour and country with a
   48-hour watermark on payment time; late rows are counted apart.
 * :func:`start_first_arrival` keeps the first arrival of every payment id.
@@ -19,6 +20,7 @@ micro-batch: nothing is repeated or lost.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +36,17 @@ from cardwatch.sources.schemas import CARD_PAYMENTS
 # earlier load dates are dropped from the hourly counts.
 LATE_HOURS = 48
 
-# What is kept of the rows seen so far, with the load date and micro-batch they came with.
+# What is kept of the rows seen so far, with the load date they came with; the tables
+# of the travel screen add the payment day and the micro-batch.
 HISTORY_COLUMNS = [
     "trx_id", "user_id", "trx_at_utc", "amount", "currency", "merchant_country", "merchant_lat", "merchant_lon", "arrival_date",
 ]
 HISTORY_SCHEMA = (
     "trx_id string, user_id string, trx_at_utc timestamp, amount double, currency string, merchant_country string,"
-    " merchant_lat double, merchant_lon double, arrival_date date, batch_id long"
+    " merchant_lat double, merchant_lon double, arrival_date date, trx_day date, batch_id long"
 )
+HISTORY_PARTS = ["arrival_date", "trx_day", "batch_id"]
+INDEX_PARTS = ["arrival_date", "batch_id"]
 
 COUNTS_SCHEMA = (
     "window_start timestamp, merchant_country string, arrival_date date, late boolean, payments long,"
@@ -52,6 +57,10 @@ TRAVEL_COLUMNS = [
     "trx_id", "user_id", "trx_at_utc", "arrival_date", "prev_trx_at",
     "time_diff_minutes", "distance_km", "speed_kmh", "is_impossible_travel",
 ]
+TRAVEL_SCHEMA = (
+    "trx_id string, user_id string, trx_at_utc timestamp, arrival_date date, prev_trx_at timestamp,"
+    " time_diff_minutes long, distance_km double, speed_kmh double, is_impossible_travel boolean"
+)
 
 
 def read_payment_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -66,42 +75,56 @@ def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
+def last_of_each_day(rows: DataFrame) -> DataFrame:
+    """Each user's last payment on each day, one row for every load date and micro-batch that brought some."""
+    order = F.struct(*movement.order_columns(rows))
+    kept = [c for c in HISTORY_COLUMNS if c not in ("user_id", "arrival_date")]
+    last = rows.groupBy("user_id", "trx_day", *INDEX_PARTS).agg(F.max_by(F.struct(*kept), order).alias("_last"))
+    return last.select("user_id", "trx_day", "_last.*", *INDEX_PARTS)
+
+
 def screen_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Add one micro-batch to the history and screen the load dates it concerns.
+    """Add one micro-batch to the stored payments and screen the load dates it concerns.
 
     These are its own dates and any later ones already screened, which happens
     only if files come out of order.  A date is screened from all of its stored
     rows, whichever micro-batch brought them, so its results are always whole.
     A replayed micro-batch writes the same partitions again.
     """
-    history_path = f"{state_dir}/history"
+    history_path, index_path = f"{state_dir}/history", f"{state_dir}/last_payments"
     arrived = batch.where(F.col("user_id").isNotNull()).withColumn("arrival_date", F.to_date("_loaded_at"))
-    staged = staging.stage_transactions(arrived, keep=("arrival_date",)).select(*HISTORY_COLUMNS)
-    _overwrite_partitions(staged.withColumn("batch_id", F.lit(batch_id)), history_path, "arrival_date", "batch_id")
+    staged = (
+        staging.stage_transactions(arrived, keep=("arrival_date",)).select(*HISTORY_COLUMNS)
+        .withColumn("trx_day", F.to_date("trx_at_utc")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    )
+    # A day's rows go to as many tasks as their size asks for, not to a file from every task.
+    _overwrite_partitions(staged.hint("rebalance", *[F.col(c) for c in HISTORY_PARTS]), history_path, *HISTORY_PARTS)
     history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-    days = history.select("arrival_date", "batch_id").distinct().collect()
-    first = min((r.arrival_date for r in days if r.batch_id == batch_id), default=None)
-    for day in sorted({r.arrival_date for r in days if first and r.arrival_date >= first}):
-        _overwrite_partitions(screen_date(history, day), f"{state_dir}/alerts", "arrival_date")
-
-
-def screen_date(history: DataFrame, day: dt.date) -> DataFrame:
+    lasts = last_of_each_day(history.where(F.col("batch_id") == batch_id))
+    _overwrite_partitions(lasts.hint("rebalance", *[F.col(c) for c in INDEX_PARTS]), index_path, *INDEX_PARTS)
+    index = spark.read.schema(HISTORY_SCHEMA).parquet(index_path)
+    first = index.where(F.col("batch_id") == batch_id).agg(F.min("arrival_date")).first()[0]
+    if first is None:
+        return
+    # Which payment days each of these load dates has: a few dates each, read from the index alone.
+    days = index.where(F.col("arrival_date") >= F.lit(first)).groupBy("arrival_date").agg(F.collect_set("trx_day").alias("days"))
+    for day, trx_days in days.orderBy("arrival_date").collect():
+        _overwrite_partitions(screen_date(history, index, day, trx_days), f"{state_dir}/alerts", "arrival_date")
+
+
+def screen_date(history: DataFrame, index: DataFrame, day: dt.date, trx_days: list[dt.date]) -> DataFrame:
     """The rows of one load date with the movement since each user's previous payment.
 
-    Of the users' earlier loads, only the payments from the earliest new one on are
-    compared, and the last one before it.
+    ``trx_days`` are the days on which the new payments were made.  Only these are read
+    from the stored payments; of all other days, the index has the last one of each user.
     """
     new = history.where(F.col("arrival_date") == F.lit(day))
-    starts = new.groupBy("user_id").agg(F.min("trx_at_utc").alias("_t0"))
-    seen = history.where(F.col("arrival_date") < F.lit(day)).join(starts, "user_id")
-    order = F.struct(*movement.order_columns(history), "arrival_date")
-    last = (
-        seen.where(F.col("trx_at_utc") < F.col("_t0"))
-        .groupBy("user_id").agg(F.max_by(F.struct(*HISTORY_COLUMNS), order).alias("_last")).select("_last.*")
-    )
-    rows = new.select(*HISTORY_COLUMNS).unionByName(last).unionByName(
-        seen.where(F.col("trx_at_utc") >= F.col("_t0")).select(*HISTORY_COLUMNS)
-    )
+    users = new.select("user_id", "trx_day").distinct()
+    before = F.col("arrival_date") < F.lit(day)
+    same_days = history.where(before & F.col("trx_day").isin(trx_days)).join(users, ["user_id", "trx_day"], "left_semi")
+    # The last payment of a day that is also read whole is there twice, which changes nothing for the new ones.
+    lasts = index.where(before).join(users.select("user_id").distinct(), "user_id", "left_semi")
+    rows = reduce(DataFrame.unionByName, [df.select(*HISTORY_COLUMNS) for df in (new, same_days, lasts)])
     # A redelivered exact copy follows its stored twin: earlier arrivals sort first.
     moves = movement.with_movement(movement.with_previous(rows, tie_break=("arrival_date",)))
     return moves.where(F.col("arrival_date") == F.lit(day)).select(
@@ -121,7 +144,11 @@ def start_travel_screen(stream: DataFrame, state_dir: str, checkpoint: str) -> S
 
 
 def read_travel_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/alerts").select(*TRAVEL_COLUMNS)
+    """All screened payments; none if no valid payment has arrived yet."""
+    path = f"{state_dir}/alerts"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], TRAVEL_SCHEMA)
+    return spark.read.schema(TRAVEL_SCHEMA).parquet(path).select(*TRAVEL_COLUMNS)
 
 
 def _batch_groups(batch: DataFrame, watermark_before) -> DataFrame:

@@ -91,3 +91,24 @@ def test_a_load_in_three_files_with_restarts(spark, screen):
         # The watermark of the second load is 2026-10-30 09:00, from the first load alone.
         assert payments.read_hourly_counts(spark, f"{root}/out").agg(F.sum("payments")).first()[0] == 5
         assert [(r["dropped_rows"]) for r in payments.read_late_rows(spark, f"{root}/out").collect()] == [1]
+
+
+def test_a_load_is_screened_without_reading_untouched_days(spark):
+    root = tempfile.mkdtemp(prefix="cardwatch-stream-")
+
+    def land(*rows):
+        spark.createDataFrame(rows, CARD_PAYMENTS).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = payments.read_payment_stream(spark, f"{root}/landing")
+        payments.start_travel_screen(stream, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+
+    land(payment("no user", None, "2026-11-01 09:00:00"))
+    assert payments.read_travel_alerts(spark, f"{root}/out").count() == 0
+    land(payment("a", "u1", "2026-11-01 09:00:00"), payment("b", "u1", "2026-11-01 23:00:00"), payment("c", "u1", "2026-10-01 23:00:00"))
+    # The test makes these days unreadable: the next load must do without them.
+    stored = [os.path.join(folder, name) for folder, _, names in os.walk(f"{root}/out/history") for name in names if name.endswith(".parquet")]
+    for path in stored:
+        with open(path, "wb") as file:
+            file.write(b"unreadable")
+    land(payment("d", "u1", "2026-11-02 01:00:00", NEW_YORK, loaded="2026-11-03 00:10:00"))
+    got = {r["trx_id"]: (r["time_diff_minutes"], r["is_impossible_travel"]) for r in payments.read_travel_alerts(spark, f"{root}/out").collect()}
+    assert stored and got == {"a": (43800, False), "b": (840, False), "c": (None, False), "d": (120, True)}
