@@ -154,6 +154,17 @@ def test_planting_finds_anchors_among_busy_users(spark):
     assert planted.where("is_planted").count() == 2
 
 
+def test_planting_takes_the_next_row_in_any_later_hour_and_one_copy(spark):
+    # Only the first payment has one after it; that one comes days later and twice.
+    rows = [payment("a", "u1", "2026-11-01 09:00:00"), *[payment("b", "u2", "2026-11-05 10:00:00", NEW_YORK)] * 2, payment("c", "u3", "never")]
+    planted = jobs.plant_travel_cases(spark, write_tables(spark, rows), n=1).collect()
+    assert sorted((r["trx_id"], r["user_id"], r["trx_at"], r["is_planted"]) for r in planted) == [
+        ("a", "u1", "2026-11-01 09:00:00", False), ("b", "u1", "2026-11-01 09:30:00", True),
+        ("b", "u2", "2026-11-05 10:00:00", False), ("c", "u3", "never", False),
+    ]
+    assert jobs.plant_travel_cases(spark, write_tables(spark)).count() == 0
+
+
 def test_daily_model_run_counts_every_model(spark, loads_folder):
     report = {r["model"]: (r["stored_as"], r["rows"], r["total"]) for r in jobs.daily_model_run(spark, loads_folder).collect()}
     amounts = 3 * 10000.0 + 4000.0 + 12345.0 + 2 * 2000.0
