@@ -1,9 +1,7 @@
-"""Users linked through shared card numbers: connected components on Spark.
+"""Users linked through shared card numbers, as connected components.
 
-Min-label propagation over the bipartite user-card graph, restricted to cards
-used by two or more users.  Each round is two keyed aggregates; lineage is cut
-with a reliable checkpoint in the session's shared folder every round, and
-rounds continue until no label changes, so every component is exact.
+Every user of a shared card is linked to the card's smallest user, so a card
+gives one link for each of its users, however many there are.
 """
 
 from __future__ import annotations
@@ -11,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.components import connected_components
+from cardwatch.session import materialized
+
 
 def shared_card_edges(raw_trx: DataFrame) -> DataFrame:
     """Distinct (card_number, user_id) pairs of cards with two or more users."""
@@ -25,34 +26,14 @@ def shared_card_edges(raw_trx: DataFrame) -> DataFrame:
 
 def card_rings(raw_trx: DataFrame) -> DataFrame:
     """One row per user in a component of two or more users linked by shared cards."""
-    edges = shared_card_edges(raw_trx).checkpoint()
-    labels = edges.select("user_id").distinct().withColumn("component_id", F.col("user_id")).checkpoint()
-    while True:
-        per_card = edges.join(labels, "user_id").groupBy("card_number").agg(
-            F.min("component_id").alias("_card_label")
-        )
-        proposed = edges.join(per_card, "card_number").groupBy("user_id").agg(
-            F.min("_card_label").alias("_new")
-        )
-        updated = (
-            labels.join(proposed, "user_id", "left")
-            .select(
-                "user_id",
-                F.least("component_id", F.coalesce("_new", "component_id")).alias("component_id"),
-                (F.coalesce(F.col("_new"), F.col("component_id")) < F.col("component_id")).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    cards = (
-        edges.join(labels, "user_id")
-        .groupBy("component_id")
-        .agg(F.count_distinct("card_number").alias("shared_cards"))
+    edges = materialized(shared_card_edges(raw_trx), "shared-cards")
+    hubs = edges.groupBy("card_number").agg(F.min("user_id").alias("hub"))
+    reached = connected_components(edges.join(hubs, "card_number"), "user_id", "hub")
+    # The smallest user of a component is not among its nodes.
+    labels = reached.select(F.col("node").alias("user_id"), "component_id").unionByName(
+        reached.select(F.col("component_id").alias("user_id"), "component_id").distinct()
     )
-    return labels.join(sizes, "component_id").join(cards, "component_id").select(
-        "user_id", "component_id", "component_size", "shared_cards"
+    rings = edges.join(labels, "user_id").groupBy("component_id").agg(
+        F.count_distinct("user_id").alias("component_size"), F.count_distinct("card_number").alias("shared_cards")
     )
+    return labels.join(rings, "component_id").select("user_id", "component_id", "component_size", "shared_cards")
