@@ -115,6 +115,25 @@ def test_versions_differ_by_what_the_loads_changed(spark):
         upkeep.version_on(spark, store.root, dt.date(2026, 11, 2))
 
 
+def test_every_change_of_suspicion_is_told_once(spark):
+    store = Upkeep(spark)
+    assert upkeep.notify(spark, store.root).count() == 0
+
+    def told(day: str) -> list:
+        store.apply(loaded_by(PAYMENTS, day), loaded_by(HOLDERS, day))
+        return sorted((r.load_date.day, r.trx_id, r.event, r.is_impossible_travel) for r in upkeep.notify(spark, store.root).collect())
+
+    # The late payment abroad makes the one after it impossible, too, until it loses its time.
+    first = [(3, "a2", "raised", True), (3, "a3", "raised", True), (3, "b2", "raised", False)]
+    assert told("2026-11-03") == first
+    # As after a stop while the last step was written.
+    os.remove(f"{store.root}/notifications/step={store.steps() - 1}/_SUCCESS")
+    assert told("2026-11-03") == first
+    # At last a holder moves to where one payment was made, so that the other one was made abroad.
+    rest = [(4, "a2", "withdrawn", True), (4, "a3", "withdrawn", True), (5, "b1", "raised", False), (5, "b2", "withdrawn", False)]
+    assert told("2026-11-05") == told("2026-11-05") == first + rest
+
+
 @pytest.mark.slow
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_version_diff_matches_reference_sql(spark, data_root, folder):
