@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Mean Earth radius in km (IUGG), the sphere on which distances are measured.
 EARTH_RADIUS_KM = 6371.0088
+# The sphere of warehouses whose geography type is built on S2 cells.
+WAREHOUSE_RADIUS_KM = 6371.01
 
 
 def _col(c) -> Column:
@@ -40,10 +42,10 @@ def distance_km(lat1, lon1, lat2, lon2) -> Column:
     return F.when(valid_point(lat1, lon1) & valid_point(lat2, lon2), km)
 
 
-def chord_distance_km(lat1, lon1, lat2, lon2) -> Column:
-    """Central angle by ``atan2``, as geography engines compute it, times the radius.
+def chord_distance_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Central angle by ``atan2``, as geography engines compute it, times the radius of their sphere.
 
-    Same sphere and same value as :func:`distance_km` up to rounding, but stable
+    On the same sphere it equals :func:`distance_km` up to rounding, but it is stable
     for antipodal and for nearly equal points.
     """
     lat1, lon1, lat2, lon2 = map(_col, (lat1, lon1, lat2, lon2))
@@ -53,7 +55,7 @@ def chord_distance_km(lat1, lon1, lat2, lon2) -> Column:
     h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
     h = F.least(F.greatest(h, F.lit(0.0)), F.lit(1.0))
     angle = F.lit(2.0) * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
-    return F.when(valid_point(lat1, lon1) & valid_point(lat2, lon2), angle * F.lit(EARTH_RADIUS_KM))
+    return F.when(valid_point(lat1, lon1) & valid_point(lat2, lon2), angle * F.lit(radius_km))
 
 
 def speed_kmh(km, minutes) -> Column:

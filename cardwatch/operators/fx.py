@@ -130,9 +130,10 @@ def fx_quote_latest(staged_rates: DataFrame) -> DataFrame:
 
 
 def fx_daily_rates(latest_quotes: DataFrame) -> DataFrame:
-    """Open, close, low and high rate per currency and UTC day."""
+    """Open, close, low and high rate per currency and UTC day; quotes without a valid time have no day."""
     return (
-        latest_quotes.withColumn("rate_date", F.to_date("rate_at_utc"))
+        latest_quotes.where(F.col("rate_at_utc").isNotNull())
+        .withColumn("rate_date", F.to_date("rate_at_utc"))
         .groupBy("currency_code", "rate_date")
         .agg(
             F.min_by("exchange_rate", "rate_at_utc").alias("open_rate"),

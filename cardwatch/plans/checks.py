@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,28 +105,25 @@ def card_holder_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_row_reconciliation(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Row counts from raw tables through staging to the marts."""
-    raw_trx = _raw(spark, tables_dir, "card_payments")
-    staged = core.staged_payments(spark, tables_dir)
-    converted = core.trx_converted(spark, tables_dir)
-    parts = {
-        "raw_payments": raw_trx.agg(F.count(F.lit(1)).alias("rows")),
-        "staged_payments": staged.agg(F.count(F.lit(1)).alias("rows")),
-        "alert_fact": core.alert_fact(spark, tables_dir, as_of).agg(F.count(F.lit(1)).alias("rows")),
-        "converted_payments": converted.agg(F.count(F.lit(1)).alias("rows")),
-        "unconverted_payments": converted.agg(F.count_if(F.col("amount_krw").isNull()).alias("rows")),
-        "raw_holders": _raw(spark, tables_dir, "card_holders").agg(F.count(F.lit(1)).alias("rows")),
-        "user_dimension": core.user_dimension(spark, tables_dir, as_of).agg(F.count(F.lit(1)).alias("rows")),
-        "raw_quotes": _raw(spark, tables_dir, "fx_quotes").agg(F.count(F.lit(1)).alias("rows")),
-        "staged_quotes": core.staged_rates(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows")),
-    }
-    out = None
-    for name, df in parts.items():
-        row = df.select(F.lit(name).alias("stage"), F.col("rows").cast("long"))
-        out = row if out is None else out.unionByName(row)
-    # Rows whose time does not parse: the raw rows staging leaves out.
-    dropped = raw_trx.agg(F.count_if(parse_utc("trx_at").isNull()).alias("rows"))
-    return out.unionByName(dropped.select(F.lit("dropped_bad_time").alias("stage"), F.col("rows").cast("long")))
+    """Row counts from raw tables through staging to the marts, each table counted in one pass."""
+    rows = F.count(F.lit(1))
+    counted = [
+        # Rows whose time does not parse are those that staging leaves out.
+        (_raw(spark, tables_dir, "card_payments"), {"raw_payments": rows, "dropped_bad_time": F.count_if(parse_utc("trx_at").isNull())}),
+        (core.staged_payments(spark, tables_dir), {"staged_payments": rows}),
+        (core.alert_fact(spark, tables_dir, as_of), {"alert_fact": rows}),
+        (core.trx_converted(spark, tables_dir), {"converted_payments": rows, "unconverted_payments": F.count_if(F.col("amount_krw").isNull())}),
+        (_raw(spark, tables_dir, "card_holders"), {"raw_holders": rows}),
+        (core.user_dimension(spark, tables_dir, as_of), {"user_dimension": rows}),
+        (_raw(spark, tables_dir, "fx_quotes"), {"raw_quotes": rows}),
+        (core.staged_rates(spark, tables_dir), {"staged_quotes": rows}),
+    ]
+    parts = [
+        df.agg(*[count.alias(stage) for stage, count in counts.items()])
+        .unpivot([], list(counts), "stage", "rows")
+        for df, counts in counted
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Reference SQL (DuckDB) for the checks above; tests compare each job with it.
