@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,8 +127,8 @@ def test_every_change_of_suspicion_is_told_once(spark):
     # The late payment abroad makes the one after it impossible, too, until it loses its time.
     first = [(3, "a2", "raised", True), (3, "a3", "raised", True), (3, "b2", "raised", False)]
     assert told("2026-11-03") == first
-    # As after a stop while the last step was written.
-    os.remove(f"{store.root}/notifications/step={store.steps() - 1}/_SUCCESS")
+    # As after a stop just before the last step was logged: this log was written by the test's own call.
+    os.remove(max(Path(store.root, "_told").glob("part-*"), key=os.path.getmtime))
     assert told("2026-11-03") == first
     # At last a holder moves to where one payment was made, so that the other one was made abroad.
     rest = [(4, "a2", "withdrawn", True), (4, "a3", "withdrawn", True), (5, "b1", "raised", False), (5, "b2", "withdrawn", False)]
