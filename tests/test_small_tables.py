@@ -115,8 +115,7 @@ def test_loads_and_their_quarantine(spark, folder):
     assert (valid.user_name, valid.email, valid.base_country, valid.user_grade) == ("Kim Test", "some.one@example.com", "KR", "Normal")
     assert [r.user_id for r in spark.read.parquet(f"{root}/holders/quarantine").collect()] == ["u3"]
     masked = {r.user_id: (r.masked_name, r.masked_email) for r in core.masked_users(spark, folder).where("user_id <> 'u2'").collect()}
-    assert masked["u1"] == ("K" + "*" * 9, "s*******@example.com")
-    assert masked.get("u3", (None, "******")) == (None, "******")
+    assert masked == {"u1": ("K" + "*" * 9, "s*******@example.com"), "u3": (None, "******")}
 
 
 def test_freshness_and_row_counts(spark, folder):
