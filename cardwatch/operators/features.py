@@ -2,33 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwatch.operators.spans import with_totals_before
 from cardwatch.session import materialized
 
 
-def totals_before(events: DataFrame, keys: list[str], time: str, sums: list[str]) -> DataFrame:
-    """For each key and time among the events, the sums over all strictly earlier events of the key.
-
-    Events are first summed by moment, then added up within each day of a key; what a day
-    needs to know of earlier ones comes from one row for each day.  So no task sorts the
-    whole history of a key, however many events it has.
-    """
-    moments = events.groupBy(*keys, time).agg(*[F.sum(c).alias(c) for c in sums]).withColumn("_day", F.to_date(time))
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time).rowsBetween(Window.unboundedPreceding, -1)
-    by_day = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy(*keys, "_day").agg(*[F.sum(c).alias(f"_{c}") for c in sums])
-    days = days.select(*keys, "_day", *[F.sum(f"_{c}").over(by_day).alias(f"_{c}") for c in sums])
-    return (
-        moments.select(*keys, time, "_day", *[F.sum(c).over(in_day).alias(c) for c in sums])
-        .join(days, [*keys, "_day"])
-        .select(*keys, time, *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"_{c}", F.lit(0))).alias(c) for c in sums])
-    )
-
-
-def _subject(kind: str, who: Column, what: Column | None = None) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), who.cast("string").alias("who"), (F.lit("") if what is None else what).alias("what"))
+def _with_events_before(payments: DataFrame, key: str, totals: dict[tuple[str, ...], list[str]], *events: DataFrame) -> DataFrame:
+    """As :func:`with_totals_before`, with further events that count but are no payments."""
+    rows = payments.withColumn("_paid", F.lit(True))
+    for more in events:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return with_totals_before(rows, key, "trx_at_utc", totals).where("_paid").drop("_paid")
 
 
 def payment_risk_features(payments: DataFrame) -> DataFrame:
@@ -39,41 +28,46 @@ def payment_risk_features(payments: DataFrame) -> DataFrame:
     ``first_reported_at`` (NULL if the payment was never reported).  A report counts from the
     moment it was made, so no feature looks ahead.  What depends on an unknown user, country,
     device or merchant is NULL.
+
+    Each payment travels once to its user's, its card's and its merchant's history.
     """
     rows = materialized(payments.select(
-        "trx_id", "trx_at_utc", "amount_krw", "user_id", "first_reported_at",
-        F.array(
-            _subject("user", F.col("user_id")), _subject("country", F.col("user_id"), F.col("merchant_country")),
-            # Device strings can be several KB long.
-            _subject("device", F.col("user_id"), F.sha2("user_agent", 256)),
-            _subject("card", F.col("card_number")), _subject("merchant", F.col("merchant_id")),
-        ).alias("subjects"),
-    ), "payment-subjects")
-    seen = rows.select("trx_id", "trx_at_utc", "amount_krw", "user_id", "first_reported_at", F.inline("subjects"))
-    known, keys = seen.where("who IS NOT NULL AND what IS NOT NULL"), ["kind", "who", "what"]
+        "trx_id", "trx_at_utc", "amount_krw", "user_id", "merchant_country", "card_number", "merchant_id", "first_reported_at",
+        # Device strings can be several KB long.
+        F.unhex(F.sha2("user_agent", 256)).alias("device"),
+    ), "payments-to-describe")
     amount = F.when(~F.isnan("amount_krw"), F.col("amount_krw"))
 
-    def events(source: DataFrame, at: Column, **counted: Column) -> DataFrame:
-        sums = {"payments": F.lit(0), "krw": F.lit(0.0), "amounts": F.lit(0), "reported": F.lit(0), "users": F.lit(0)} | counted
-        return source.select(*keys, at.alias("at"), *[value.alias(name) for name, value in sums.items()])
+    def known(name: str, *needed: str) -> Column:
+        """A total, NULL where one of the columns that it depends on is."""
+        return F.when(reduce(and_, [F.col(c).isNotNull() for c in needed]), F.col(name))
 
-    paid = events(known, F.col("trx_at_utc"), payments=F.lit(1), krw=F.coalesce(amount, F.lit(0.0)), amounts=amount.isNotNull().cast("int"))
-    reports = known.where(F.col("kind").isin("card", "merchant") & F.col("first_reported_at").isNotNull())
-    reports = events(reports, F.greatest("trx_at_utc", "first_reported_at"), reported=F.lit(1))
-    users = known.where("kind = 'card' AND user_id IS NOT NULL").groupBy(*keys, "user_id").agg(F.min("trx_at_utc").alias("since"))
-    users = events(users, F.col("since"), users=F.lit(1))
-    totals = totals_before(
-        paid.unionByName(reports).unionByName(users), keys, "at", ["payments", "krw", "amounts", "reported", "users"]
-    ).withColumnRenamed("at", "trx_at_utc")
+    of_user = with_totals_before(
+        rows.withColumns({"krw": F.coalesce(amount, F.lit(0.0)), "amounts": amount.isNotNull().cast("int"),
+                          "user": F.lit(1), "country": F.lit(1), "with_device": F.lit(1)}),
+        "user_id", "trx_at_utc", {(): ["user", "krw", "amounts"], ("merchant_country",): ["country"], ("device",): ["with_device"]},
+    ).select(
+        "trx_id", "trx_at_utc", "amount_krw", "card_number", "merchant_id",
+        known("user_before", "user_id").alias("user_payments"),
+        F.when(F.col("user_id").isNotNull() & (F.col("amounts_before") > 0), F.col("krw_before") / F.col("amounts_before")).alias("mean_krw"),
+        known("country_before", "user_id", "merchant_country").alias("country_payments"),
+        known("with_device_before", "user_id", "device").alias("device_payments"),
+    )
 
-    def of(kind: str, value: Column | str) -> Column:
-        return F.max(F.when(F.col("kind") == kind, value if isinstance(value, Column) else F.col(value)))
+    def reports(key: str) -> DataFrame:
+        at = F.greatest("trx_at_utc", "first_reported_at").alias("trx_at_utc")
+        return rows.where(F.col("first_reported_at").isNotNull()).select(key, at, F.lit(1).alias("reported"))
 
-    mean = F.when(F.col("amounts") > 0, F.col("krw") / F.col("amounts"))
-    return seen.join(totals, [*keys, "trx_at_utc"], "left").groupBy("trx_id").agg(
-        F.any_value("trx_at_utc").alias("trx_at_utc"), F.any_value("amount_krw").alias("amount_krw"),
-        of("user", "payments").alias("user_payments"), of("user", mean).alias("mean_krw"),
-        of("country", "payments").alias("country_payments"), of("device", "payments").alias("device_payments"),
-        of("card", "users").alias("card_users"), of("card", "reported").alias("card_reported"),
-        of("merchant", "payments").alias("merchant_payments"), of("merchant", "reported").alias("merchant_reported"),
+    users = rows.where("user_id IS NOT NULL").groupBy("card_number", "user_id").agg(F.min("trx_at_utc").alias("trx_at_utc"))
+    users = users.select("card_number", "trx_at_utc", F.lit(1).alias("users"))
+    of_card = _with_events_before(of_user, "card_number", {(): ["users", "reported"]}, reports("card_number"), users).select(
+        *[c for c in of_user.columns if c != "card_number"],
+        known("users_before", "card_number").alias("card_users"), known("reported_before", "card_number").alias("card_reported"),
+    )
+    of_merchant = _with_events_before(
+        of_card.withColumn("merchant", F.lit(1)), "merchant_id", {(): ["merchant", "reported"]}, reports("merchant_id")
+    )
+    return of_merchant.select(
+        "trx_id", "trx_at_utc", "amount_krw", "user_payments", "mean_krw", "country_payments", "device_payments", "card_users", "card_reported",
+        known("merchant_before", "merchant_id").alias("merchant_payments"), known("reported_before", "merchant_id").alias("merchant_reported"),
     )

@@ -1,8 +1,7 @@
 """Exchange rates: quote cleaning and conversion of payment amounts to KRW.
 
-Quotes are few next to payments, so adaptive execution sends them to all tasks
-once it has measured them.  Were they ever too many, the payments would be
-shuffled by currency and day, and the skew join would split the common currency.
+Quotes are few next to payments and don't grow with them, so they are sent to all
+tasks, and payments are converted where they are.
 """
 
 from __future__ import annotations
@@ -51,7 +50,7 @@ def convert_same_day(
     cond = (trx["currency"] == rates["currency_code"]) & (trx["_trx_date"] == rates["_rate_date"])
     rate = F.when(_rate_one(F.col("currency"), base_currency), F.lit(1.0)).otherwise(F.col("exchange_rate"))
     return (
-        trx.join(rates, cond, "left")
+        trx.join(F.broadcast(rates), cond, "left")
         .withColumn("exchange_rate", rate)
         .withColumn("amount_krw", F.col("amount") * F.col("exchange_rate"))
         .drop("currency_code", "_rate_date", "_trx_date")
@@ -105,7 +104,7 @@ def convert_as_of(
     closed = F.col("trx_at_utc") >= F.col("_closed_at")
     # There is one closing rate for each of the world's currencies.
     return (
-        trx.join(days, cond, "left")
+        trx.join(F.broadcast(days), cond, "left")
         .join(F.broadcast(closing), F.col("currency") == F.col("_code"), "left")
         .withColumn("exchange_rate", F.when(one, F.lit(1.0)).when(closed, F.col("_closing")).otherwise(F.col("exchange_rate")))
         .withColumn("rate_at_utc", F.when(one, F.lit(None)).when(closed, F.col("_closed_at")).otherwise(F.col("rate_at_utc")))

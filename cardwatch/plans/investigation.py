@@ -22,7 +22,9 @@ def _reported(payments: DataFrame, spark: SparkSession, tables_dir: str) -> Data
     """Payments with the time of their first fraud report, NULL without one."""
     reports = labels.normalized_reports(tables.read_raw(spark, tables_dir, "fraud_reports"))
     first = reports.groupBy(F.col("trx_id").alias("_id")).agg(F.min("reported_at").alias("first_reported_at"))
-    return payments.join(first, F.lower("trx_id") == F.col("_id"), "left").drop("_id")
+    # Reports are matched with bare ids first, so that whole payments needn't move to theirs.
+    ids = tables.read_transactions(spark, tables_dir).select("trx_id").join(first, F.lower("trx_id") == F.col("_id"))
+    return payments.join(ids.groupBy("trx_id").agg(F.min("first_reported_at").alias("first_reported_at")), "trx_id", "left")
 
 
 def investigation_cases(spark: SparkSession, tables_dir: str, hours: int = 24) -> DataFrame:
@@ -45,7 +47,7 @@ def card_use_after_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What was known about each payment's user, card, device and merchant when it was made."""
-    payments = _reported(_in_krw(current_payments(spark, tables_dir), spark, tables_dir), spark, tables_dir)
+    payments = _reported(_in_krw(current_payments(spark, tables_dir, devices=True), spark, tables_dir), spark, tables_dir)
     merchants = risk.payment_merchants(tables.read_raw(spark, tables_dir, "payment_merchants"))
     return features.payment_risk_features(payments.join(merchants, "trx_id", "left"))
 

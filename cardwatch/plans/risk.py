@@ -21,9 +21,14 @@ def _raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return tables.read_raw(spark, tables_dir, name)
 
 
-def current_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed payments, one for each payment id."""
-    return staging.stage_transactions(loads.latest_per_id(_raw(spark, tables_dir, "card_payments")))
+def current_payments(spark: SparkSession, tables_dir: str, devices: bool = False) -> DataFrame:
+    """Typed payments, one for each payment id; with address and device string only if ``devices``.
+
+    These two are the widest columns and the last that decide between deliveries of one load
+    time, so the others are the same without them.
+    """
+    raw = _raw(spark, tables_dir, "card_payments")
+    return staging.stage_transactions(loads.latest_per_id(raw if devices else raw.drop("ip_address", "user_agent")))
 
 
 def _in_krw(attempts: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def merchant_country_risk_trend(spark: SparkSession, tables_dir: str) -> DataFra
 
 def shared_ip_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """IP addresses from which several users paid on one day."""
-    return risk.shared_addresses(screened(current_payments(spark, tables_dir), spark, tables_dir))
+    return risk.shared_addresses(screened(current_payments(spark, tables_dir, devices=True), spark, tables_dir))
 
 
 # Reference SQL (DuckDB) for the jobs above; tests compare each job with it.

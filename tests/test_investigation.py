@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from cardwatch.operators import features, investigation
+from cardwatch.operators import features, investigation, spans
 from cardwatch.plans import investigation as jobs
 from cardwatch.plans.risk import CURRENT_ALERTS_SQL
 from tests.builders import ts
@@ -73,7 +73,9 @@ def test_cases_join_over_users_and_cards(spark):
     assert investigation.investigation_cases(spark.createDataFrame([], schema)).count() == 0
 
 
-def test_trips_over_days_and_home_again(spark):
+@pytest.mark.parametrize("most", [spans.MOST_ROWS, 1])
+def test_trips_over_days_and_home_again(spark, monkeypatch, most):
+    monkeypatch.setattr(spans, "MOST_ROWS", most)
     rows = [
         ("u", at("01 09:00:00"), "a", "US", 1.0, False), ("u", at("01 10:00:00"), "b", "KR ", 9.0, False),
         ("u", at("02 10:00:00"), "d", " us", 2.0, False), ("u", at("02 10:00:00"), "c", "JP", None, False),
@@ -94,7 +96,10 @@ FEATURES = ("trx_id string, trx_at_utc timestamp, amount_krw double, user_id str
             " user_agent string, merchant_id long, first_reported_at timestamp")
 
 
-def test_features_know_nothing_of_later_payments_and_reports(spark):
+@pytest.mark.parametrize("most", [spans.MOST_ROWS, 1])
+def test_features_know_nothing_of_later_payments_and_reports(spark, monkeypatch, most):
+    # The same whether or not long histories are cut into days.
+    monkeypatch.setattr(spans, "MOST_ROWS", most)
     rows = [
         ("a", at("01 10:00:00"), 10.0, "u", "c", "KR", "x", 1, at("03 10:00:00")),
         ("b", at("01 10:00:00"), None, "u", "c", "US", None, None, None),
@@ -114,6 +119,11 @@ def test_features_know_nothing_of_later_payments_and_reports(spark):
     assert {r.trx_id: tuple(r)[3:] for r in again} == {k: found[k] for k in "abcd"}
 
 
+def test_describing_payments_multiplies_none(spark):
+    plan = features.payment_risk_features(spark.createDataFrame([], FEATURES))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Generate" not in plan
+
+
 def test_cards_that_were_not_blocked(spark):
     rows = [
         ("a", at("01 10:00:00"), 10.0, at("02 10:00:00")), ("a", at("02 10:00:00"), 10.0, None), ("a", at("02 10:00:01"), -3.0, None),
