@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators.components import connected_components
 from cardwatch.operators.sequences import with_run_start
+from cardwatch.operators.spans import with_span
 from cardwatch.session import materialized
 
 
@@ -51,27 +52,29 @@ def foreign_trips(payments: DataFrame) -> DataFrame:
     two countries are left out.  A trip is not plausible if a payment of it, or the one at home
     right after it, was impossible to travel to.
 
-    All payments between two at home share the earlier of these, which tells trips apart
-    without sorting more than a day of a holder's payments.
+    All payments between two at home share the earlier of these, which tells trips apart.
+    Of a holder with very many payments, no more than a day is sorted at once.
     """
     country, home = F.upper(F.trim("merchant_country")), F.upper(F.trim("user_home_country"))
     known = payments.where(F.col("user_id").isNotNull() & country.isNotNull() & home.isNotNull()).select(
         "user_id", "trx_at_utc", "trx_id", "amount_krw", "is_impossible_travel", country.alias("country"),
-        (country != home).alias("abroad"), F.to_date("trx_at_utc").alias("_day"),
+        (country != home).alias("abroad"),
     )
+    known = with_span(known, "user_id", "trx_at_utc")
     place = F.struct("trx_at_utc", "trx_id")
     at_home = F.when(~F.col("abroad"), place)
-    in_day = Window.partitionBy("user_id", "_day").orderBy("trx_at_utc", "trx_id").rowsBetween(Window.unboundedPreceding, -1)
-    by_day = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = known.groupBy("user_id", "_day").agg(F.max(at_home).alias("_last"))
-    days = days.select("user_id", "_day", F.max("_last").over(by_day).alias("_earlier"))
-    rows = known.withColumn("_in_day", F.max(at_home).over(in_day)).join(days, ["user_id", "_day"])
+    in_span = Window.partitionBy("user_id", "_span").orderBy("trx_at_utc", "trx_id").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy("user_id").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    days = known.where(F.col("_span").isNotNull()).groupBy("user_id", "_span").agg(F.max(at_home).alias("_last"))
+    days = days.select("user_id", "_span", F.max("_last").over(by_day).alias("_earlier"))
+    # One row for each day of the few holders whose history is cut.
+    rows = known.withColumn("_in_span", F.max(at_home).over(in_span)).join(F.broadcast(days), ["user_id", "_span"], "left")
 
     def abroad(value: Column | str) -> Column:
         return F.when(F.col("abroad"), value if isinstance(value, Column) else F.col(value))
 
     return (
-        rows.groupBy("user_id", F.coalesce("_in_day", "_earlier").alias("_left_home"))
+        rows.groupBy("user_id", F.coalesce("_in_span", "_earlier").alias("_left_home"))
         .agg(
             F.min(abroad(place)).alias("_first"), F.max(abroad("trx_at_utc")).alias("last_at"),
             F.min(F.when(~F.col("abroad"), F.col("trx_at_utc"))).alias("returned_at"),

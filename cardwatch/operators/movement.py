@@ -4,11 +4,11 @@ Payments of one user are ordered by time, then payment id (NULL first); rows
 with NULL user_id form one group.  The remaining columns only break ties
 between rows that share time and id, so results do not depend on input order.
 
-Skew: one account can hold a large share of all payments, so no task takes a
-user's whole history.  Payments are grouped by user and UTC day.  Every day
-gets one carried row, the user's last payment of an earlier day, so that its
-first payment still sees its true predecessor.  Carried rows come from an
-aggregate that Spark combines before the shuffle, and go after the window.
+Skew: one account can hold a large share of all payments, so the history of a
+user with very many is cut into UTC days (see :mod:`cardwatch.operators.spans`).
+Each of these days gets one carried row, the user's last payment of an earlier
+day, so that its first payment still sees its true predecessor.  Carried rows
+go after the window.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.geo import distance_km, speed_kmh, speed_kmh_seconds
 from cardwatch.functions.times import whole_minutes, whole_seconds
+from cardwatch.operators.spans import with_span
 
 ORDER_COLUMNS = ["trx_at_utc", "trx_id"]
 TIE_COLUMNS = ["merchant_country", "merchant_lat", "merchant_lon", "amount", "currency"]
@@ -35,14 +36,14 @@ def order_columns(df: DataFrame) -> list[str]:
     return ORDER_COLUMNS + [c for c in TIE_COLUMNS if c in df.columns]
 
 
-def _carried_rows(dated: DataFrame, key: str, cols: list[str], order: list[str]) -> DataFrame:
+def _carried_rows(cut: DataFrame, key: str, cols: list[str], order: list[str]) -> DataFrame:
     """For every day of a key but its first, the key's last row of an earlier day."""
-    last = dated.groupBy(key, "_day").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
-    by_day = Window.partitionBy(key).orderBy("_day")
+    last = cut.groupBy(key, "_span").agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
+    by_day = Window.partitionBy(key).orderBy("_span")
     return (
-        last.select(key, "_day", F.lag("_last").over(by_day).alias("_last"))
+        last.select(key, "_span", F.lag("_last").over(by_day).alias("_last"))
         .where(F.col("_last").isNotNull())
-        .select(key, "_day", *[F.col(f"_last.{c}").alias(c) for c in cols], F.lit(True).alias("_carried"))
+        .select(key, "_span", *[F.col(f"_last.{c}").alias(c) for c in cols], F.lit(True).alias("_carried"))
     )
 
 
@@ -56,11 +57,11 @@ def with_previous(staged: DataFrame, key: str = "user_id", tie_break: tuple[str,
     """
     order = order_columns(staged) + list(tie_break)
     carried = list(dict.fromkeys(order + list(PREVIOUS)))
-    dated = staged.withColumn("_day", F.to_date("trx_at_utc"))
-    rows = dated.withColumn("_carried", F.lit(False)).unionByName(
-        _carried_rows(dated, key, carried, order), allowMissingColumns=True
+    spans = with_span(staged, key, "trx_at_utc")
+    rows = spans.withColumn("_carried", F.lit(False)).unionByName(
+        _carried_rows(spans.where(F.col("_span").isNotNull()), key, carried, order), allowMissingColumns=True
     )
-    in_order = Window.partitionBy(key, "_day").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    in_order = Window.partitionBy(key, "_span").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     prev = F.lag(F.struct(*[F.col(c).alias(p) for c, p in PREVIOUS.items()])).over(in_order)
     return (
         rows.withColumn("_prev", prev)

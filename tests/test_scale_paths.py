@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators import fx, movement, quality, staging
+from cardwatch.operators import fx, movement, quality, spans, staging
 from cardwatch.plans import core
 from cardwatch.sources import tables
 from cardwatch.sources.schemas import CARD_PAYMENTS
@@ -19,7 +19,9 @@ from cardwatch.streaming import payments
 from tests.builders import NEW_YORK, SEOUL, payment, ts, write_tables
 
 
-def test_previous_payment_of_a_dominant_user_equals_the_plain_window(spark, sf_small):
+@pytest.mark.parametrize("most", [0, 100, spans.MOST_ROWS])
+def test_previous_payment_of_a_dominant_user_equals_the_plain_window(spark, sf_small, monkeypatch, most):
+    monkeypatch.setattr(spans, "MOST_ROWS", most)
     one_user = F.when(F.pmod(F.xxhash64("trx_id"), F.lit(3)) > 0, F.lit("u")).otherwise(F.col("user_id"))
     staged = core.staged_payments(spark, sf_small).withColumn("user_id", one_user)
     order = [F.col(c).asc_nulls_first() for c in movement.order_columns(staged)]
