@@ -54,11 +54,12 @@ def snapshot_intervals(raw_holders: DataFrame) -> DataFrame:
     return snaps.withColumn("_next_loaded_at", F.lead("_loaded_at").over(w))
 
 
-def point_in_time_flags(alerts: DataFrame, raw_holders: DataFrame) -> DataFrame:
+def point_in_time_flags(alerts: DataFrame, raw_holders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Re-flag the fact with the holder's home country and age as they were at payment time.
 
     An interval join on user_id: each payment meets the one snapshot that was
     the latest at its time.  Adaptive execution splits a heavy user's partition.
+    ``keep`` names further columns that come along.
     """
     snaps = snapshot_intervals(raw_holders).withColumnRenamed("user_id", "_uid")
     cond = (
@@ -77,6 +78,7 @@ def point_in_time_flags(alerts: DataFrame, raw_holders: DataFrame) -> DataFrame:
         "is_impossible_travel",
         abroad.alias("is_out_of_home_country"),
         rules.suspected("is_impossible_travel", abroad, "amount").alias("is_fraud_suspected"),
+        *keep,
     )
 
 

@@ -47,13 +47,14 @@ def _carried_rows(cut: DataFrame, key: str, cols: list[str], order: list[str]) -
     )
 
 
-def with_previous(staged: DataFrame, key: str = "user_id", tie_break: tuple[str, ...] = ()) -> DataFrame:
+def with_previous(staged: DataFrame, key: str = "user_id", tie_break: tuple[str, ...] = (), keep_span: bool = False) -> DataFrame:
     """Add the previous payment's time, country, point and id.
 
     All NULL on a user's first payment.  NULLs in the previous row are taken as
     they are.  An exact repeat follows its twin, so its previous values are its own.
     ``tie_break`` names extra columns that order rows equal in the usual ones,
-    such as the arrival of a redelivered copy.
+    such as the arrival of a redelivered copy.  ``keep_span`` keeps the column
+    ``_span``, by which further windows can go on without another shuffle.
     """
     order = order_columns(staged) + list(tie_break)
     carried = list(dict.fromkeys(order + list(PREVIOUS)))
@@ -66,7 +67,7 @@ def with_previous(staged: DataFrame, key: str = "user_id", tie_break: tuple[str,
     return (
         rows.withColumn("_prev", prev)
         .where(~F.col("_carried"))
-        .select(*staged.columns, *[F.col(f"_prev.{p}").alias(p) for p in PREVIOUS.values()])
+        .select(*staged.columns, *["_span"] * keep_span, *[F.col(f"_prev.{p}").alias(p) for p in PREVIOUS.values()])
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.functions.times import utc_time
+from cardwatch.session import materialized
 
 FEATURES = [
     "time_diff_minutes",
@@ -51,7 +52,8 @@ def train_and_score(features: DataFrame, cutoff: dt.datetime, seed: int = 7) ->
 
     Returns (trx_id, fraud_score) with the score the predicted probability of fraud.
     """
-    table = feature_table(features)
+    # Training reads its input several times.
+    table = materialized(feature_table(features), "score-features")
     cut = F.lit(utc_time(cutoff))
     train = table.where(F.col("trx_at_utc") < cut)
     test = table.where(F.col("trx_at_utc") >= cut)

@@ -20,29 +20,18 @@ def with_new_device(staged: DataFrame) -> DataFrame:
     """Flag a user's first payment from a device string not seen before.
 
     Not on a user's first payment; NULL agents are never new and never seen.
-    First uses come from an aggregate per (user, agent), joined back on the
-    full row ordering, whose key is unique up to exact copies; of copies only
-    the first is new.
+    Of exact copies only the first is new, which is the one whose previous payment
+    is not a copy.  The previous payment comes along, found in the same shuffle.
     """
-    key = F.struct(*[F.col(c) for c in [*order_columns(staged), *DEVICE_ORDER]])
-    prev = with_previous(staged, tie_break=DEVICE_ORDER).withColumn("_k", key)
-    firsts = (
-        staged.where(F.col("user_agent").isNotNull())
-        .groupBy("user_id", "user_agent")
-        .agg(F.min(key).alias("_first_k"))
-        .select(F.col("user_id").alias("_uid"), "_first_k", F.lit(True).alias("_first"))
-    )
-    # The first of some copies is the one whose previous payment is not a copy.
-    copies = Window.partitionBy("user_id", "_k").orderBy(F.col("prev_trx_at").asc_nulls_first())
-    joined = prev.withColumn("_copy", F.row_number().over(copies)).join(
-        firsts, prev["user_id"].eqNullSafe(firsts["_uid"]) & (F.col("_k").eqNullSafe(firsts["_first_k"])), "left"
-    )
-    is_new = (
-        F.coalesce(F.col("_first"), F.lit(False))
-        & (F.col("_copy") == 1)
-        & F.col("prev_trx_at").isNotNull()
-    )
-    return joined.withColumn("is_new_device", is_new).drop("_uid", "_first_k", "_first", "_copy", "_k")
+    order = [F.col(c).asc_nulls_first() for c in [*order_columns(staged), *DEVICE_ORDER, "prev_trx_at"]]
+    of_device = Window.partitionBy("user_id", "_span", "user_agent").orderBy(*order)
+    rows = with_previous(staged, tie_break=DEVICE_ORDER, keep_span=True).withColumn("_first", F.row_number().over(of_device) == 1)
+    # Where a history is cut into days, a device may have been seen on an earlier one.
+    daily = F.col("_span").isNotNull() & F.col("_first") & F.col("user_agent").isNotNull()
+    by_day = Window.partitionBy("user_id", "user_agent").orderBy("_span")
+    rows = rows.where(~daily).unionByName(rows.where(daily).withColumn("_first", F.row_number().over(by_day) == 1))
+    is_new = F.col("_first") & F.col("user_agent").isNotNull() & F.col("prev_trx_at").isNotNull()
+    return rows.withColumn("is_new_device", is_new).drop("_first", "_span")
 
 
 def velocity(staged: DataFrame, seconds: int = 3600) -> DataFrame:

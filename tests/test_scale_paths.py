@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cardwatch.operators import fx, movement, quality, spans, staging
-from cardwatch.plans import core
+from cardwatch.operators import fx, movement, quality, scoring, sequences, spans, staging
+from cardwatch.plans import core, insight
 from cardwatch.sources import tables
 from cardwatch.sources.schemas import CARD_PAYMENTS
 from cardwatch.streaming import payments
@@ -31,6 +31,26 @@ def test_previous_payment_of_a_dominant_user_equals_the_plain_window(spark, sf_s
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
 
 
+@pytest.mark.parametrize("most", [0, spans.MOST_ROWS])
+def test_new_devices_of_one_user_over_days(spark, monkeypatch, most):
+    monkeypatch.setattr(spans, "MOST_ROWS", most)
+    rows = [("01 09", "a"), ("01 10", "b"), ("01 11", "a"), ("02 09", "b"), ("02 10", None), ("03 09", "c"), ("03 09", "c"), ("04 09", "c")]
+    staged = staging.stage_transactions(spark.createDataFrame(
+        [payment(at, "u1", f"2026-11-{at}:00:00", agent=agent) for at, agent in rows], CARD_PAYMENTS))
+    flagged = sequences.with_new_device(staged)
+    assert sorted((r["trx_id"], r["is_new_device"]) for r in flagged.collect()) == [
+        ("01 09", False), ("01 10", True), ("01 11", False), ("02 09", False), ("02 10", False), ("03 09", False), ("03 09", True), ("04 09", False)]
+    # Device strings are wide: nothing is joined back by them.
+    assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scoring_works_its_features_out_once(spark, sf_small):
+    features, calls = insight.payment_features(spark, sf_small), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: calls.add(1) or x, "string")
+    scored = scoring.train_and_score(features.withColumn("trx_id", counted("trx_id")), insight.SCORE_CUTOFF)
+    assert scored.count() > 0 and calls.value == features.count()
+
+
 def test_alert_fact_reads_only_what_it_needs(spark, sf_small, capsys):
     core.fraud_alerts(spark, sf_small).explain("formatted")
     schemas = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
