@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import loads, marts, staging
+from cardwatch.operators import loads, marts, spans, staging
 from cardwatch.plans import upkeep
 from cardwatch.sources import tables
 from cardwatch.sources.parts import read_parts
@@ -97,6 +97,14 @@ def test_loads_corrected_in_place(spark):
     store.check(store.apply(changed[:-1], holders[:2]))
 
 
+def test_each_record_is_written_once_and_long_histories_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(spans, "MOST_ROWS", 1)
+    store = Upkeep(spark)
+    store.check(store.apply(PAYMENTS, HOLDERS))
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{store.root}/payments")
+    assert written.count() == len([p for p in PAYMENTS if p[0] is not None])
+
+
 def test_versions_differ_by_what_the_loads_changed(spark):
     store = Upkeep(spark)
     store.apply(PAYMENTS, HOLDERS)
