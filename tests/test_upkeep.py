@@ -156,3 +156,16 @@ def test_merged_payments_equal_latest_per_id(spark, sf_small):
     want = loads.latest_per_id(tables.read_transactions(spark, sf_small))
     assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
     assert got.where(F.col("trx_id").isNull()).count() == 0
+
+
+def test_only_repeated_payments_are_shuffled(spark, monkeypatch, tmp_path):
+    rows = [payment(f"p{i}", "u1", "2026-11-01 09:00:00", loaded=FIRST) for i in range(20)]
+    spark.createDataFrame(rows, CARD_PAYMENTS).write.parquet(f"{tmp_path}/once")
+    once = loads.latest_per_id(spark.read.parquet(f"{tmp_path}/once"))
+    assert "Exchange" not in once._jdf.queryExecution().executedPlan().toString()
+    again = spark.createDataFrame([*rows, payment("p3", "u1", "2026-11-01 09:00:00", amount=7.0, loaded=SECOND)], CARD_PAYMENTS)
+    for most in (loads.MOST_REPEATED, 0):
+        monkeypatch.setattr(loads, "MOST_REPEATED", most)
+        latest = {r.trx_id: r.amount for r in loads.latest_per_id(again).collect()}
+        assert len(latest) == 20 and latest["p3"] == 7.0
+        assert {r.trx_id: r.amount for r in loads.first_per_id(again).collect()}["p3"] != 7.0
