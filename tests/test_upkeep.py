@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cardwatch.operators import loads, marts, spans, staging
+from cardwatch.operators import incremental, loads, marts, spans, staging
 from cardwatch.plans import upkeep
 from cardwatch.sources import tables
 from cardwatch.sources.parts import read_parts
@@ -158,6 +158,27 @@ def test_merged_payments_equal_latest_per_id(spark, sf_small):
     assert got.where(F.col("trx_id").isNull()).count() == 0
 
 
+@pytest.mark.parametrize("most", [spans.MOST_ROWS, 1])
+def test_predecessors_near_and_far(spark, monkeypatch, most):
+    monkeypatch.setattr(spans, "MOST_ROWS", most)
+    # Steps from and to which each of a user's payments is there; the first one's successors come and go.
+    lives = [(0, None), (2, 3), (3, None), (1, 2), (4, None), (0, 4), (2, None), (0, None)]
+    rows = [(f"t{i}", "u", ts(f"2026-11-0{1 + i // 3} 0{i}:00:00"), 1.0, "KRW", "KR", float(i), 0.0, *life) for i, life in enumerate(lives)]
+    types = "trx_id string, user_id string, trx_at_utc timestamp, amount double, currency string, merchant_country string"
+    records = spark.createDataFrame(rows, f"{types}, merchant_lat double, merchant_lon double, _from int, _to int")
+
+    def there(i, step):
+        return lives[i][0] <= step < (lives[i][1] or 9)
+
+    want = {}
+    for i in range(len(lives)):
+        before = [(s, next((float(j) for j in reversed(range(i)) if there(j, s)), None)) for s in range(6) if there(i, s)]
+        want[f"t{i}"] = [run for k, run in enumerate(before) if not k or run[1] != before[k - 1][1]]
+    for near in (1, 2, 6):
+        found = incremental.with_predecessors(records, 1, 5, near).collect()
+        assert {r.trx_id: [(run.step, run.prev and run.prev.merchant_lat) for run in r._runs] for r in found} == want
+
+
 def test_only_repeated_payments_are_shuffled(spark, monkeypatch, tmp_path):
     rows = [payment(f"p{i}", "u1", "2026-11-01 09:00:00", loaded=FIRST) for i in range(20)]
     spark.createDataFrame(rows, CARD_PAYMENTS).write.parquet(f"{tmp_path}/once")
