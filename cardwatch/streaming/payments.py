@@ -10,8 +10,8 @@ micro-batch: nothing is repeated or lost.
 * :func:`start_travel_screen` compares each payment with the latest earlier
   payment of the same user seen so far.  Per-user state lives in two tables
   written by the job, so it survives restarts and executor loss and is never
-  held whole by one task: all payments by payment day, and an index of each
-  user's last payment on each day.
+  held whole by one task: each user's last payment on each day, and all others
+  by payment day.
 * :func:`start_hourly_counts` counts payments per hour and country with a
   48-hour watermark on payment time; late rows are counted apart.
 * :func:`start_first_arrival` keeps the first arrival of every payment id.
@@ -20,15 +20,14 @@ micro-batch: nothing is repeated or lost.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardwatch.functions import rules
 from cardwatch.functions.times import parse_utc
-from cardwatch.operators import loads, movement, staging
+from cardwatch.operators import arrivals, loads, movement, staging
 from cardwatch.session import path_exists
 from cardwatch.sources.schemas import CARD_PAYMENTS
 
@@ -46,7 +45,13 @@ HISTORY_SCHEMA = (
     " merchant_lat double, merchant_lon double, arrival_date date, trx_day date, batch_id long"
 )
 HISTORY_PARTS = ["arrival_date", "trx_day", "batch_id"]
-INDEX_PARTS = ["arrival_date", "batch_id"]
+LAST_PARTS = ["arrival_date", "batch_id"]
+
+# Payments of one day and load date that go to one file.
+MOST_IN_FILE = 1_000_000
+
+# Users of a load that are sent to all tasks, to leave out the stored payments of others.
+MOST_USERS = 2_000_000
 
 COUNTS_SCHEMA = (
     "window_start timestamp, merchant_country string, arrival_date date, late boolean, payments long,"
@@ -75,12 +80,18 @@ def _overwrite_partitions(df: DataFrame, path: str, *columns: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-def last_of_each_day(rows: DataFrame) -> DataFrame:
-    """Each user's last payment on each day, one row for every load date and micro-batch that brought some."""
-    order = F.struct(*movement.order_columns(rows))
-    kept = [c for c in HISTORY_COLUMNS if c not in ("user_id", "arrival_date")]
-    last = rows.groupBy("user_id", "trx_day", *INDEX_PARTS).agg(F.max_by(F.struct(*kept), order).alias("_last"))
-    return last.select("user_id", "trx_day", "_last.*", *INDEX_PARTS)
+def store_arrivals(staged: DataFrame, history_path: str, lasts_path: str) -> None:
+    """Store payments by payment day, and each user's last one of a day and load date apart from the others."""
+    largest = staged.groupBy("arrival_date", "trx_day").count().agg(F.max("count")).first()[0] or 0
+    # A day's rows go to as many tasks as their number asks for, not to a file from every task.
+    piece = F.pmod(F.xxhash64("user_id"), F.lit(1 + largest // MOST_IN_FILE))
+    dealt = staged.withColumn("_piece", piece).repartition("arrival_date", "trx_day", "_piece")
+    in_day = Window.partitionBy("arrival_date", "trx_day", "_piece", "user_id").orderBy(
+        *[F.col(c).asc_nulls_first() for c in movement.order_columns(staged)]
+    )
+    marked = dealt.withColumn("_is_last", F.lead(F.lit(True)).over(in_day).isNull()).drop("_piece")
+    _overwrite_partitions(marked.where(~F.col("_is_last")).drop("_is_last"), history_path, *HISTORY_PARTS)
+    _overwrite_partitions(marked.where(F.col("_is_last")).drop("_is_last"), lasts_path, *LAST_PARTS)
 
 
 def screen_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> None:
@@ -91,45 +102,37 @@ def screen_arrivals(spark: SparkSession, batch: DataFrame, batch_id: int, state_
     rows, whichever micro-batch brought them, so its results are always whole.
     A replayed micro-batch writes the same partitions again.
     """
-    history_path, index_path = f"{state_dir}/history", f"{state_dir}/last_payments"
     arrived = batch.where(F.col("user_id").isNotNull()).withColumn("arrival_date", F.to_date("_loaded_at"))
     staged = (
         staging.stage_transactions(arrived, keep=("arrival_date",)).select(*HISTORY_COLUMNS)
         .withColumn("trx_day", F.to_date("trx_at_utc")).withColumn("batch_id", F.lit(batch_id).cast("long"))
     )
-    # A day's rows go to as many tasks as their size asks for, not to a file from every task.
-    _overwrite_partitions(staged.hint("rebalance", *[F.col(c) for c in HISTORY_PARTS]), history_path, *HISTORY_PARTS)
-    history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
-    lasts = last_of_each_day(history.where(F.col("batch_id") == batch_id))
-    _overwrite_partitions(lasts.hint("rebalance", *[F.col(c) for c in INDEX_PARTS]), index_path, *INDEX_PARTS)
-    index = spark.read.schema(HISTORY_SCHEMA).parquet(index_path)
-    first = index.where(F.col("batch_id") == batch_id).agg(F.min("arrival_date")).first()[0]
-    if first is None:
-        return
-    # Which payment days each of these load dates has: a few dates each, read from the index alone.
-    days = index.where(F.col("arrival_date") >= F.lit(first)).groupBy("arrival_date").agg(F.collect_set("trx_day").alias("days"))
-    for day, trx_days in days.orderBy("arrival_date").collect():
-        _overwrite_partitions(screen_date(history, index, day, trx_days), f"{state_dir}/alerts", "arrival_date")
-
-
-def screen_date(history: DataFrame, index: DataFrame, day: dt.date, trx_days: list[dt.date]) -> DataFrame:
-    """The rows of one load date with the movement since each user's previous payment.
-
-    ``trx_days`` are the days on which the new payments were made.  Only these are read
-    from the stored payments; of all other days, the index has the last one of each user.
+    paths = f"{state_dir}/history", f"{state_dir}/last_payments"
+    store_arrivals(staged, *paths)
+    history, lasts = (spark.read.schema(HISTORY_SCHEMA).parquet(path) for path in paths)
+    # Every load date has last payments.
+    first = lasts.where(F.col("batch_id") == batch_id).agg(F.min("arrival_date")).first()[0]
+    if first is not None:
+        _overwrite_partitions(screen_from(history, lasts, first), f"{state_dir}/alerts", "arrival_date")
+
+
+def screen_from(history: DataFrame, lasts: DataFrame, first: dt.date) -> DataFrame:
+    """The rows of all load dates from ``first`` on with the movement since each user's previous payment.
+
+    Of the payments that arrived before, those made on the same days as the new ones
+    are read, and of all other days only the last one of each user.
     """
-    new = history.where(F.col("arrival_date") == F.lit(day))
-    users = new.select("user_id", "trx_day").distinct()
-    before = F.col("arrival_date") < F.lit(day)
-    same_days = history.where(before & F.col("trx_day").isin(trx_days)).join(users, ["user_id", "trx_day"], "left_semi")
-    # The last payment of a day that is also read whole is there twice, which changes nothing for the new ones.
-    lasts = index.where(before).join(users.select("user_id").distinct(), "user_id", "left_semi")
-    rows = reduce(DataFrame.unionByName, [df.select(*HISTORY_COLUMNS) for df in (new, same_days, lasts)])
-    # A redelivered exact copy follows its stored twin: earlier arrivals sort first.
-    moves = movement.with_movement(movement.with_previous(rows, tie_break=("arrival_date",)))
-    return moves.where(F.col("arrival_date") == F.lit(day)).select(
-        *TRAVEL_COLUMNS[:-1], rules.impossible_travel("speed_kmh").alias("is_impossible_travel")
-    )
+    is_new = F.col("arrival_date") >= F.lit(first)
+    days = [r[0] for r in lasts.where(is_new).select("trx_day").distinct().collect()]
+    new = history.where(is_new).unionByName(lasts.where(is_new))
+    before = history.where(~is_new & F.col("trx_day").isin(days)).unionByName(lasts.where(~is_new))
+    users = lasts.where(is_new).select(F.xxhash64("user_id").alias("_user")).distinct()
+    # With more users than can be sent to all tasks, a load concerns most of them anyway.
+    if users.count() <= MOST_USERS:
+        before = before.join(F.broadcast(users), F.xxhash64("user_id") == F.col("_user"), "left_semi")
+    rows = new.select(*HISTORY_COLUMNS).unionByName(before.select(*HISTORY_COLUMNS))
+    moves = movement.with_movement(arrivals.with_previous_known(rows).where(is_new))
+    return moves.select(*TRAVEL_COLUMNS[:-1], rules.impossible_travel("speed_kmh").alias("is_impossible_travel"))
 
 
 def start_travel_screen(stream: DataFrame, state_dir: str, checkpoint: str) -> StreamingQuery:
